@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starfeed.jobs import reports
@@ -58,23 +60,24 @@ SUITE = {
 }
 
 
-def warehouse_reports_run(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+def warehouse_reports_run(spark: SparkSession, base_dir: str, location: str | None = None,
+                          parallelism: int = 4) -> DataFrame:
     """Run every report over the warehouse and write each result as its own Parquet table.
 
-    Returns one row per report: its name, where it was written and its row count.
-    Each report is an independent plan; Spark runs them one after the other and
-    each write is a separate, restartable job.
+    Returns one row per report: its name, where it was written and its row
+    count (observed while writing, so no table is read back). Reports are
+    independent plans; up to ``parallelism`` of them run as concurrent Spark
+    jobs, and each write is a separate, restartable job.
     """
     root = location or new_work_folder(spark, "reports")
-    written = []
-    for name, job in SUITE.items():
+
+    def run(item):
+        name, job = item
         path = f"{root}/{name}"
-        job(spark, base_dir).write.mode("overwrite").parquet(path)
-        written.append((name, path))
-    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("report"), F.lit(path).alias("location"), "rows")
-              for name, path in written]
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+        seen = Observation(name)
+        job(spark, base_dir).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return name, path, int(seen.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = list(pool.map(run, SUITE.items()))
+    return spark.createDataFrame(written, "report string, location string, rows bigint")

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Levels walked between two checkpoints of the frontier.
+CHECKPOINT_EVERY = 8
+
+
 def tree_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """One row per node: ``key``, ``RootKey``, ``Depth`` and ``Path`` (keys from the root down).
 
@@ -24,26 +28,30 @@ def tree_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     from starfeed.session import checkpoint_root
 
     checkpoint_root(spark)
-    edges = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent")).checkpoint()
+    edges = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent")).persist()
     known = edges.select(F.col("node").alias("parent"))
     roots = (edges.join(known, "parent", "left_anti")
              .select("node", F.col("node").alias("root"), F.lit(0).alias("depth"),
                      F.array(F.col("node")).alias("path")))
-    frontier = roots.checkpoint()
+    frontier = roots.persist()
     levels = [frontier]
     while not frontier.isEmpty():
         step = (edges.join(frontier.select(F.col("node").alias("parent"), "root", "depth", "path"),
                            "parent")
                 .select("node", "root", (F.col("depth") + 1).alias("depth"),
                         F.concat("path", F.array(F.col("node"))).alias("path")))
-        frontier = step.checkpoint()
+        frontier = step.checkpoint() if len(levels) % CHECKPOINT_EVERY == 0 else step.persist()
         levels.append(frontier)
     reached = levels[0]
     for level in levels[1:]:
         reached = reached.unionByName(level)
-    return (edges.select("node").join(reached, "node", "left")
-            .select(F.col("node").alias(key), F.col("root").alias("RootKey"),
-                    F.col("depth").cast("int").alias("Depth"), F.col("path").alias("Path")))
+    result = (edges.select("node").join(reached, "node", "left")
+              .select(F.col("node").alias(key), F.col("root").alias("RootKey"),
+                      F.col("depth").cast("int").alias("Depth"), F.col("path").alias("Path"))
+              .checkpoint())
+    for frame in [edges, *levels]:
+        frame.unpersist()
+    return result
 
 
 def subtree_totals(paths: DataFrame, key: str, own: DataFrame, value: str) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from starfeed.functions import bands as B
 from starfeed.functions import dates as D
 
-# Relative standard deviation of the distinct-count sketches; keeps every
-# estimate within about 2 % (three standard deviations).
-APPROX_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketches. Spark sizes
+# the sketch to 2^15 registers for it (standard error about 0.6 %), keeping
+# every estimate within 2 % at three standard deviations.
+APPROX_RSD = 0.0065
 
 
 def survey_by_gender(fact_survey_response: DataFrame, dim_customer: DataFrame) -> DataFrame:

@@ -170,8 +170,12 @@ def feed_poll_health(payloads: DataFrame) -> DataFrame:
         .orderBy("source_url"))
 
 
-def feed_daily_distinct_approx(payloads: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct posts and authors per UTC day among valid feed records."""
+def feed_daily_distinct_approx(payloads: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """Approximate distinct posts and authors per UTC day among valid feed records.
+
+    The sketches (2^13 registers for the default ``rsd``, standard error about
+    1.2 %) merge map-side; estimates stay within 5 % at three standard deviations.
+    """
     valid = ingest_project(payloads)
     return (valid.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"))
             .agg(F.approx_count_distinct("id", rsd).alias("approx_posts"),
