@@ -1,11 +1,15 @@
-"""Parent-child trees walked level by level from their roots.
+"""Parent-child trees, walked by pointer jumping.
 
-A node is a root when its parent is null or not in the table. Each step joins
-the current frontier to the nodes whose parent is in it, extending the path
-from the root; the number of steps equals the tree depth, not the node count.
-Nodes never reached lie on a loop or lead into one; they get null root, depth
-and path. Each frontier is checkpointed, so the lineage stays short and a lost
-executor recomputes at most one level.
+A node is a root when its parent is null or not in the table. Every node
+keeps a pointer to an ancestor and the key path from that ancestor down to
+itself. Each step joins the nodes to the nodes they point at and replaces
+the pointer with that node's pointer, doubling the distance covered, so a
+tree of depth d is resolved in about log2(d) + 1 joins rather than d. A node
+whose pointer reaches a root is finished. After enough steps to cover every
+possible chain (2^steps >= node count) a node that is still unfinished lies on
+a reporting loop or leads into one; it gets null root, depth and path. Steps
+are cached and the final result is checkpointed to the shared folder, so the
+lineage stays short.
 """
 
 from __future__ import annotations
@@ -14,42 +18,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Levels walked between two checkpoints of the frontier.
-CHECKPOINT_EVERY = 8
-
-
 def tree_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """One row per node: ``key``, ``RootKey``, ``Depth`` and ``Path`` (keys from the root down).
 
     ``nodes`` must hold one row per key. Columns other than ``key`` and
     ``parent`` are dropped.
     """
-    spark = nodes.sparkSession
     from starfeed.session import checkpoint_root
 
+    spark = nodes.sparkSession
     checkpoint_root(spark)
-    edges = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent")).persist()
-    known = edges.select(F.col("node").alias("parent"))
-    roots = (edges.join(known, "parent", "left_anti")
-             .select("node", F.col("node").alias("root"), F.lit(0).alias("depth"),
-                     F.array(F.col("node")).alias("path")))
-    frontier = roots.persist()
-    levels = [frontier]
-    while not frontier.isEmpty():
-        step = (edges.join(frontier.select(F.col("node").alias("parent"), "root", "depth", "path"),
-                           "parent")
-                .select("node", "root", (F.col("depth") + 1).alias("depth"),
-                        F.concat("path", F.array(F.col("node"))).alias("path")))
-        frontier = step.checkpoint() if len(levels) % CHECKPOINT_EVERY == 0 else step.persist()
-        levels.append(frontier)
-    reached = levels[0]
-    for level in levels[1:]:
-        reached = reached.unionByName(level)
-    result = (edges.select("node").join(reached, "node", "left")
-              .select(F.col("node").alias(key), F.col("root").alias("RootKey"),
-                      F.col("depth").cast("int").alias("Depth"), F.col("path").alias("Path"))
+    edges = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent"))
+    key_type = dict(edges.dtypes)["node"]
+    known = edges.select(F.col("node").alias("known"))
+    is_root = F.col("known").isNull()
+    state = (edges.join(known, F.col("parent") == F.col("known"), "left")
+             .select("node",
+                     F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("anc"),
+                     F.when(is_root, F.array().cast(f"array<{key_type}>"))
+                     .otherwise(F.array(F.col("node"))).alias("seg"),
+                     is_root.alias("done"))
+             .persist())
+    total = state.count()
+    frames, reach = [state], 1
+    while reach < total and not state.where(~F.col("done")).isEmpty():
+        target = state.select(F.col("node").alias("t_node"), F.col("anc").alias("t_anc"),
+                              F.col("seg").alias("t_seg"), F.col("done").alias("t_done"))
+        state = (state.join(target, F.col("anc") == F.col("t_node"), "left")
+                 .select("node",
+                         F.when(F.col("done"), F.col("anc")).otherwise(F.col("t_anc")).alias("anc"),
+                         F.when(F.col("done"), F.col("seg")).otherwise(F.concat("t_seg", "seg")).alias("seg"),
+                         (F.col("done") | F.coalesce(F.col("t_done"), F.lit(False))).alias("done"))
+                 .persist())
+        frames.append(state)
+        reach *= 2
+    path = F.when(F.col("done"), F.concat(F.array(F.col("anc")), F.col("seg")))
+    result = (state.select(F.col("node").alias(key), path.alias("Path"))
+              .select(key, F.col("Path")[0].alias("RootKey"), (F.size("Path") - 1).cast("int").alias("Depth"),
+                      "Path")
+              .select(key, "RootKey", F.when(F.col("Path").isNotNull(), F.col("Depth")).alias("Depth"), "Path")
               .checkpoint())
-    for frame in [edges, *levels]:
+    for frame in frames:
         frame.unpersist()
     return result
 

@@ -45,9 +45,9 @@ def run_rows(classified: DataFrame, counts: DataFrame, strict: bool = True) -> D
 
 
 def _empty_stored(spark, mode: str) -> DataFrame:
-    from starfeed.sources.tables import STORED_SCHEMAS
+    from starfeed.sources.tables import STORED_SCHEMAS, empty_frame
 
-    return spark.createDataFrame([], STORED_SCHEMAS[mode])
+    return empty_frame(spark, STORED_SCHEMAS[mode])
 
 
 def replayed_posts(payloads: DataFrame) -> DataFrame:
