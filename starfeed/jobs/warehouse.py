@@ -61,7 +61,7 @@ SUITE = {
 
 
 def warehouse_reports_run(spark: SparkSession, base_dir: str, location: str | None = None,
-                          parallelism: int = 4) -> DataFrame:
+                          parallelism: int = 8) -> DataFrame:
     """Run every report over the warehouse and write each result as its own Parquet table.
 
     Returns one row per report: its name, where it was written and its row

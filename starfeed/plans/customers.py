@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from starfeed.functions import bands as B
 from starfeed.functions import dates as D
 
-# Relative standard deviation asked of the distinct-count sketches. Spark sizes
-# the sketch to 2^15 registers for it (standard error about 0.6 %), keeping
-# every estimate within 2 % at three standard deviations.
-APPROX_RSD = 0.0065
+# Size of the distinct-count sketches (HyperLogLog, 2^17 buckets): standard
+# error about 0.3 %, so every estimate stays well within 2 %. A sketch is one
+# binary value, merged map-side; small groups are counted exactly.
+SKETCH_LG_K = 17
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct values of ``col`` from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
 
 
 def survey_by_gender(fact_survey_response: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -46,13 +51,13 @@ def customers_by_first_purchase(dim_customer: DataFrame, span=D.DEFAULT_SPAN) ->
 
 
 def customers_by_first_purchase_approx(dim_customer: DataFrame, span=D.DEFAULT_SPAN,
-                                       rsd: float = APPROX_RSD) -> DataFrame:
+                                       lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Acquisition cohorts with a mergeable distinct-count sketch instead of an exact distinct.
 
     The sketch aggregates map-side, so no shuffle of customer keys is needed.
     """
     out = (_cohorts(dim_customer, span).groupBy("FirstPurchaseYear", "FirstPurchaseMonth")
-           .agg(F.approx_count_distinct("CustomerKey", rsd).alias("approx_customers")))
+           .agg(approx_distinct("CustomerKey", lg_k).alias("approx_customers")))
     return (out.select("FirstPurchaseYear", "FirstPurchaseMonth",
                        D.month_name(F.col("FirstPurchaseMonth")).alias("MonthName"), "approx_customers")
             .orderBy("FirstPurchaseYear", "FirstPurchaseMonth"))
@@ -92,7 +97,7 @@ def survey_categories_by_age(fact_survey_response: DataFrame, dim_customer: Data
 
 
 def survey_age_gender_approx(fact_survey_response: DataFrame, dim_customer: DataFrame,
-                             as_of: dt.date = B.DEFAULT_AS_OF, rsd: float = APPROX_RSD) -> DataFrame:
+                             as_of: dt.date = B.DEFAULT_AS_OF, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct respondents per age band and gender.
 
     Respondent keys are deduplicated map-side before the join, then counted
@@ -102,7 +107,7 @@ def survey_age_gender_approx(fact_survey_response: DataFrame, dim_customer: Data
     joined = respondents.join(dim_customer.select("CustomerKey", "BirthDate", "Gender"), "CustomerKey")
     out = (joined.groupBy(B.age_band(F.col("BirthDate"), B.SURVEY_AGE_BANDS, as_of).alias("AgeRange"),
                           "Gender")
-           .agg(F.approx_count_distinct("CustomerKey", rsd).alias("approx_respondents")))
+           .agg(approx_distinct("CustomerKey", lg_k).alias("approx_respondents")))
     return out.orderBy(_band_order(B.SURVEY_AGE_BANDS), "Gender")
 
 

@@ -160,7 +160,7 @@ def ingest_constraints(payloads: DataFrame) -> DataFrame:
 def feed_poll_health(payloads: DataFrame) -> DataFrame:
     """Per feed page: polls, failed fetches, unusable payloads, good polls and the last good poll time."""
     c = classify_payloads(payloads)
-    failed = F.col("payload_error") == "fetch_failed"
+    failed = F.coalesce(F.col("payload_error") == "fetch_failed", F.lit(False))
     return (c.groupBy("source_url").agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(failed).alias("failed_fetches"),
@@ -170,14 +170,16 @@ def feed_poll_health(payloads: DataFrame) -> DataFrame:
         .orderBy("source_url"))
 
 
-def feed_daily_distinct_approx(payloads: DataFrame, rsd: float = 0.015) -> DataFrame:
+def feed_daily_distinct_approx(payloads: DataFrame, lg_k: int = 15) -> DataFrame:
     """Approximate distinct posts and authors per UTC day among valid feed records.
 
-    The sketches (2^13 registers for the default ``rsd``, standard error about
-    1.2 %) merge map-side; estimates stay within 5 % at three standard deviations.
+    HyperLogLog sketches with 2^15 buckets (standard error about 0.6 %) merge
+    map-side; estimates stay well within 5 %.
     """
+    from starfeed.plans.customers import approx_distinct
+
     valid = ingest_project(payloads)
     return (valid.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"))
-            .agg(F.approx_count_distinct("id", rsd).alias("approx_posts"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_authors"))
+            .agg(approx_distinct("id", lg_k).alias("approx_posts"),
+                 approx_distinct("user_id", lg_k).alias("approx_authors"))
             .orderBy("fetch_date"))

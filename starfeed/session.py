@@ -7,7 +7,6 @@ small measured side into broadcast joins.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,7 +60,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    folder = root.rstrip("/") + "/" + f"{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.replace("file:", "", 1), exist_ok=True)
-    return folder
+    return root.rstrip("/") + "/" + f"{name}-{uuid.uuid4().hex[:12]}"

@@ -136,3 +136,22 @@ def soft_delete(rows):
                  and (x["fetched_at"], x["payload_id"]) > (r["fetched_at"], r["payload_id"])]
         out[pid] = (r["source_url"], bool(later), later[0]["fetched_at"] if later else None)
     return out
+
+
+def poll_health(rows):
+    """source_url -> (polls, failed_fetches, bad_payloads, good_polls, last_good_at)."""
+    out = {}
+    for r in distinct_runs(rows):
+        polls, failed, bad, good, last = out.get(r["source_url"], (0, 0, 0, 0, None))
+        err, _ = payload_error(r)
+        ok, _ = run_verdict(r)
+        polls += 1
+        if err == "fetch_failed":
+            failed += 1
+        elif ok:
+            good += 1
+            last = r["fetched_at"] if last is None else max(last, r["fetched_at"])
+        else:
+            bad += 1
+        out[r["source_url"]] = (polls, failed, bad, good, last)
+    return out

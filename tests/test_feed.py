@@ -236,3 +236,33 @@ def test_stream_resumes_and_keeps_newest_values(spark, tmp_path):
     for r in store.posts().collect():
         assert r["updated_at"] is None or r["updated_at"] >= r["ingested_at"]
     assert store.log().select("payload_id").distinct().count() == store.log().count() == len(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_poll_health_matches_reference(spark, folder):
+    want = ref.poll_health(payload_rows(folder))
+    got = feed.feed_poll_health(FJ._payloads(spark, data_dir(folder))).collect()
+    assert {r[0]: (r[1], r[2], r[3], r[4], naive(r[5])) for r in got} == want
+    assert all(r[1] == r[2] + r[3] + r[4] for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_distinct_estimates_within_bounds(spark, folder):
+    rows = payload_rows(folder)
+    exact = {}
+    for r in ref.distinct_runs(rows):
+        err, doc = ref.payload_error(r)
+        if err:
+            continue
+        ids = [e["id"] for e in doc if isinstance(e, dict) and "id" in e and ref.is_int(e["id"])]
+        for e in doc:
+            if not ref.element_errors(e) and ids.count(e["id"]) == 1:
+                day = r["fetched_at"].date()
+                posts_, users = exact.setdefault(day, (set(), set()))
+                posts_.add(e["id"])
+                users.add(e["userId"])
+    got = {r[0]: (r[1], r[2]) for r in feed.feed_daily_distinct_approx(FJ._payloads(spark, data_dir(folder))).collect()}
+    assert set(got) == set(exact)
+    for day, (p_est, u_est) in got.items():
+        for est, true in ((p_est, len(exact[day][0])), (u_est, len(exact[day][1]))):
+            assert abs(est - true) <= (2 if true < 100 else 0.05 * true)
