@@ -133,6 +133,10 @@ def posts_soft_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.posts_soft_delete(_payloads(spark, base_dir))
 
 
+def posts_edit_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.posts_edit_activity(_payloads(spark, base_dir))
+
+
 def ingest_recent_runs(spark: SparkSession, base_dir: str, n: int = 5, status: str | None = None,
                        since=None) -> DataFrame:
     return posts.ingest_recent_runs(posts.replayed_audit_log(_payloads(spark, base_dir)), n, status, since)

@@ -161,6 +161,16 @@ def sales_by_territory_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.sales_by_territory_year(w.fact_internet_sales, w.dim_sales_territory)
 
 
+def sales_by_customer_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return sales.sales_by_customer_cohort(w.fact_internet_sales, w.dim_customer)
+
+
+def inventory_stockout_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return inventory.inventory_stockout_days(w.fact_product_inventory, w.dim_product)
+
+
 def sales_net_amount(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.sales_net_amount(_wh(spark, base_dir).fact_internet_sales)
 

@@ -161,3 +161,29 @@ GROUP BY 1
 ORDER BY TotalUnitsOut ASC NULLS FIRST, EnglishProductName ASC NULLS FIRST
 LIMIT 10
 """
+
+
+def inventory_stockout_days(fact_product_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product name: movement dates whose summed balance was zero or negative, and the last one.
+
+    Balances are summed per product and date first (several rows of one day
+    add up); a day with only null balances is not counted. Products without
+    such a day do not appear.
+    """
+    daily = sum_by_key(fact_product_inventory, ["ProductKey", "MovementDate"], {"units": F.sum("UnitsBalance")})
+    short = daily.where(F.col("units") <= 0)
+    joined = short.join(dim_product.select("ProductKey", "EnglishProductName"), "ProductKey")
+    return (joined.groupBy("EnglishProductName")
+            .agg(F.count(F.lit(1)).alias("StockoutDays"), F.max("MovementDate").alias("LastStockoutDate"))
+            .orderBy(F.col("StockoutDays").desc(), "EnglishProductName"))
+
+
+INVENTORY_STOCKOUT_DAYS_SQL = """
+WITH daily AS (
+  SELECT ProductKey, MovementDate, SUM(UnitsBalance) AS units
+  FROM fact_product_inventory GROUP BY 1, 2)
+SELECT p.EnglishProductName, COUNT(*) AS StockoutDays, max(d.MovementDate) AS LastStockoutDate
+FROM daily d JOIN dim_product p ON d.ProductKey = p.ProductKey
+WHERE d.units <= 0
+GROUP BY 1
+"""

@@ -142,3 +142,18 @@ def posts_soft_delete(payloads: DataFrame) -> DataFrame:
     return (found.select("id", "home_url", F.col("next_run").isNotNull().alias("is_deleted"),
                          F.col("next_run.run_ts").alias("deleted_at"))
             .orderBy("id"))
+
+
+def posts_edit_activity(payloads: DataFrame) -> DataFrame:
+    """Per author (the user_id written) and UTC month of the run: posts inserted and edits applied.
+
+    Built on the change feed of the change-detecting ingest, so unchanged
+    re-deliveries and failed runs count nowhere.
+    """
+    changes = posts_change_feed(payloads)
+    month = F.date_trunc("month", utc_date(F.col("run_ts"))).cast("date")
+    return (changes.groupBy("user_id", month.alias("month"))
+            .agg(F.count_if(F.col("action") == "insert").alias("inserted"),
+                 F.count_if(F.col("action") == "update").alias("edited"),
+                 F.countDistinct("id").alias("posts_touched"))
+            .orderBy("user_id", "month"))

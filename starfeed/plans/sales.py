@@ -207,3 +207,41 @@ SELECT SalesOrderNumber, OrderDate, ShipDate,
        CAST(date_diff('day', CAST(OrderDate AS DATE), CAST(ShipDate AS DATE)) AS INTEGER) AS DaysToShip
 FROM fact_internet_sales
 """
+
+
+def sales_by_customer_cohort(fact_internet_sales: DataFrame, dim_customer: DataFrame,
+                             span=D.DEFAULT_SPAN) -> DataFrame:
+    """Internet sales per acquisition cohort (month of first purchase) and order month.
+
+    Lines are summed per customer and order month before the customer join, so
+    the join sees one row per customer and month; ``Customers`` counts the
+    distinct buying customers of the cell exactly. Customers without a first
+    purchase date in the calendar have no cohort and drop out.
+    """
+    lo, hi = span
+    per_customer = sum_by_key(
+        _dated(fact_internet_sales, span),
+        ["CustomerKey", D.key_year("OrderDateKey").alias("OrderYear"),
+         D.key_month("OrderDateKey").alias("OrderMonth")],
+        {"amount": F.sum("SalesAmount"), "lines": F.count(F.lit(1))})
+    cohorts = (dim_customer.where(F.col("DateFirstPurchase").between(F.lit(lo), F.lit(hi)))
+               .select("CustomerKey", F.year("DateFirstPurchase").cast("int").alias("CohortYear"),
+                       F.month("DateFirstPurchase").cast("int").alias("CohortMonth")))
+    return (per_customer.join(cohorts, "CustomerKey")
+            .groupBy("CohortYear", "CohortMonth", "OrderYear", "OrderMonth")
+            .agg(money_total("amount").alias("TotalSalesAmount"),
+                 F.count(F.lit(1)).alias("Customers"), F.sum("lines").alias("Lines"))
+            .orderBy("CohortYear", "CohortMonth", "OrderYear", "OrderMonth"))
+
+
+SALES_BY_CUSTOMER_COHORT_SQL = f"""
+WITH {D.CALENDAR_CTE_SQL}
+SELECT CAST(year(c.DateFirstPurchase) AS INTEGER) AS CohortYear, CAST(month(c.DateFirstPurchase) AS INTEGER) AS CohortMonth,
+       k.CalendarYear AS OrderYear, k.MonthNumberOfYear AS OrderMonth,
+       CAST(SUM(f.SalesAmount) AS DECIMAL(29,4)) AS TotalSalesAmount,
+       COUNT(DISTINCT f.CustomerKey) AS Customers, COUNT(*) AS Lines
+FROM fact_internet_sales f JOIN cal k ON f.OrderDateKey = k.DateKey
+JOIN dim_customer c ON f.CustomerKey = c.CustomerKey
+WHERE c.DateFirstPurchase BETWEEN DATE '2021-01-01' AND DATE '2025-12-31'
+GROUP BY 1, 2, 3, 4
+"""

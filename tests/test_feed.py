@@ -266,3 +266,17 @@ def test_daily_distinct_estimates_within_bounds(spark, folder):
     for day, (p_est, u_est) in got.items():
         for est, true in ((p_est, len(exact[day][0])), (u_est, len(exact[day][1]))):
             assert abs(est - true) <= (2 if true < 100 else 0.05 * true)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_edit_activity_matches_reference(spark, folder):
+    from collections import defaultdict
+
+    _, _, changes = ref.replay_changed(payload_rows(folder))
+    want = defaultdict(lambda: [0, 0, set()])
+    for _, ts, pid, action, user, _, _ in changes:
+        cell = want[(user, dt.date(ts.year, ts.month, 1))]
+        cell[0 if action == "insert" else 1] += 1
+        cell[2].add(pid)
+    got = posts.posts_edit_activity(FJ._payloads(spark, data_dir(folder))).collect()
+    assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in got} == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
