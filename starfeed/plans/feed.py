@@ -60,27 +60,29 @@ def ingest_payload_check(payloads: DataFrame) -> DataFrame:
     """Per distinct payload: its element count, or why it is unusable
     (``fetch_failed``, ``invalid_json``, ``not_a_list``)."""
     base = distinct_payloads(payloads)
-    doc = J.parse(F.col("payload"))
-    arr = J.as_array(doc)
-    err = J.payload_error(F.col("http_status"), F.col("payload"), doc, arr)
-    return base.select("payload_id", F.when(err.isNull(), F.size(arr)).cast("int").alias("n_records"),
-                       err.alias("error")).orderBy("payload_id")
+    parsed = base.select("payload_id", "http_status", "payload", J.parse(F.col("payload")).alias("doc"))
+    shaped = parsed.select("payload_id", "http_status", "payload", "doc", J.as_array(F.col("doc")).alias("arr"))
+    err = J.payload_error(F.col("http_status"), F.col("payload"), F.col("doc"), F.col("arr"))
+    return shaped.select("payload_id", F.when(err.isNull(), F.size("arr")).cast("int").alias("n_records"),
+                        err.alias("error")).orderBy("payload_id")
 
 
 def array_elements(payloads: DataFrame) -> DataFrame:
     """One row per top-level element of every usable array payload.
 
     Columns: ``payload_id``, ``source_url``, ``fetched_at``, ``pos`` (zero-based),
-    ``e`` (the element as a Variant) and ``raw`` (its original text).
+    ``e`` (the element as a Variant) and ``raw`` (its original text). Each payload
+    is decoded once; nothing filters on decoded values before the explode, so the
+    decoding is never repeated inside a pushed-down filter.
     """
     base = distinct_payloads(payloads).where((F.col("http_status") == 200) & F.col("payload").isNotNull())
-    doc = J.parse(F.col("payload"))
-    arr = J.as_array(doc)
-    raw = F.coalesce(J.raw_elements(F.col("payload")), F.transform(arr, lambda x: F.lit(None).cast("string")))
-    zipped = base.select("payload_id", "source_url", "fetched_at",
-                         F.arrays_zip(arr.alias("e"), raw.alias("raw")).alias("z"))
-    return (zipped.where(F.col("z").isNotNull())
-            .select("payload_id", "source_url", "fetched_at", F.posexplode("z").alias("pos", "x"))
+    parsed = base.select("payload_id", "source_url", "fetched_at", J.parse(F.col("payload")).alias("doc"),
+                         J.raw_elements(F.col("payload")).alias("raw"))
+    shaped = parsed.select("payload_id", "source_url", "fetched_at", J.as_array(F.col("doc")).alias("arr"), "raw")
+    raw = F.coalesce(F.col("raw"), F.transform("arr", lambda x: F.lit(None).cast("string")))
+    zipped = shaped.select("payload_id", "source_url", "fetched_at",
+                           F.arrays_zip(F.col("arr").alias("e"), raw.alias("raw")).alias("z"))
+    return (zipped.select("payload_id", "source_url", "fetched_at", F.posexplode("z").alias("pos", "x"))
             .select("payload_id", "source_url", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     F.col("x.e").alias("e"), F.col("x.raw").alias("raw")))
 

@@ -23,9 +23,10 @@ from starfeed.plans.feed import classify_payloads
 def good_records(classified: DataFrame, strict: bool = True) -> DataFrame:
     """Typed records of good runs: ``run_payload_id, run_ts, source_url, pos, id, user_id, title, body``."""
     verdict = "run_good" if strict else "run_good_overwrite"
-    good = classified.where(F.col(verdict))
-    exploded = good.select(F.col("payload_id").alias("run_payload_id"), F.col("fetched_at").alias("run_ts"),
-                           "source_url", F.posexplode("arr").alias("pos", "e"))
+    # Exploding null yields nothing, so bad runs drop here without a filter on the
+    # verdict (a filter would be pushed below the projection and decode again).
+    exploded = classified.select(F.col("payload_id").alias("run_payload_id"), F.col("fetched_at").alias("run_ts"),
+                                 "source_url", F.posexplode(F.when(F.col(verdict), F.col("arr"))).alias("pos", "e"))
     return exploded.select("run_payload_id", "run_ts", "source_url", F.col("pos").cast("int").alias("pos"),
                            *J.typed_record(F.col("e")))
 
@@ -128,9 +129,11 @@ def posts_soft_delete(payloads: DataFrame) -> DataFrame:
     last_seen = records.groupBy("id").agg(
         F.max_by("source_url", F.struct("run_ts", "run_payload_id")).alias("home_url"),
         F.max(F.struct("run_ts", "run_payload_id")).alias("seen"))
-    runs = classified.where(F.col("run_good")).select(
-        F.col("source_url").alias("home_url"), F.struct(F.col("fetched_at").alias("run_ts"),
-                                                        F.col("payload_id").alias("run_payload_id")).alias("at"))
+    # Bad runs keep a null position: the window below ignores them.
+    runs = classified.select(
+        F.col("source_url").alias("home_url"),
+        F.when(F.col("run_good"), F.struct(F.col("fetched_at").alias("run_ts"),
+                                           F.col("payload_id").alias("run_payload_id"))).alias("at"))
     marks = last_seen.select("home_url", F.col("seen").alias("at"), "id")
     events = marks.unionByName(runs.withColumn("id", F.lit(None).cast("int")))
     # Newest first, so "every later run" is a running frame (linear per page);
