@@ -105,7 +105,7 @@ def ingest_explode(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_validate(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Bad elements with every broken rule; also written to a quarantine table, which is returned."""
     target = quarantine or (new_work_folder(spark, "quarantine") + "/bad_records")
-    feed.ingest_validate(_payloads(spark, base_dir)).write.mode("overwrite").parquet(target)
+    feed.ingest_validate(_payloads(spark, base_dir)).write.parquet(target)
     return spark.read.parquet(target).orderBy("payload_id", "pos")
 
 

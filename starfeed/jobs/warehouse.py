@@ -13,9 +13,12 @@ from starfeed.session import new_work_folder
 
 
 def calendar_build(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
-    """Build the date dimension the facts span, write it as a table and return the written table."""
+    """Build the date dimension the facts span, write it as a table and return the written table.
+
+    ``location`` must not exist yet; nothing already stored is ever replaced.
+    """
     target = location or (new_work_folder(spark, "calendar") + "/dim_date")
-    reports.calendar_preview(spark, base_dir).write.mode("overwrite").parquet(target)
+    reports.calendar_preview(spark, base_dir).write.parquet(target)
     return spark.read.parquet(target).select(*CALENDAR_COLUMNS)
 
 
@@ -67,7 +70,8 @@ def warehouse_reports_run(spark: SparkSession, base_dir: str, location: str | No
     Returns one row per report: its name, where it was written and its row
     count (observed while writing, so no table is read back). Reports are
     independent plans; up to ``parallelism`` of them run as concurrent Spark
-    jobs, and each write is a separate, restartable job.
+    jobs, and each write is a separate, restartable job. ``location`` must not
+    hold these tables yet; nothing already stored is ever replaced.
     """
     root = location or new_work_folder(spark, "reports")
 
@@ -75,7 +79,7 @@ def warehouse_reports_run(spark: SparkSession, base_dir: str, location: str | No
         name, job = item
         path = f"{root}/{name}"
         seen = Observation(name)
-        job(spark, base_dir).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        job(spark, base_dir).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return name, path, int(seen.get["rows"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
