@@ -30,7 +30,8 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | No
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             body = resp.read().decode("utf-8", errors="replace")
-            return resp.status if hasattr(resp, "status") else 200, resp.headers.get("Content-Type"), body, None
+            status = getattr(resp, "status", None) or 200
+            return status, resp.headers.get("Content-Type"), body, None
     except urllib.error.HTTPError as exc:
         return exc.code, exc.headers.get("Content-Type") if exc.headers else None, None, \
             f"{exc.code} Error for url: {url}"
