@@ -34,3 +34,12 @@ def age_band(birth_date: Column, bands, as_of: dt.date = DEFAULT_AS_OF) -> Colum
         cond = age <= upper
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
+
+
+def band_order(column: str, bands) -> Column:
+    """Position of a band label in ``bands`` (youngest first), for sorting."""
+    expr = None
+    for i, (label, _) in enumerate(bands):
+        cond = F.col(column) == label
+        expr = F.when(cond, i) if expr is None else expr.when(cond, i)
+    return expr

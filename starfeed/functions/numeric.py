@@ -45,3 +45,13 @@ def ratio_half_up(numerator: Column, denominator: Column, precision: int, scale:
 def decimal_lit(value) -> Column:
     """A decimal literal with exactly the digits of ``value`` (never a double)."""
     return F.lit(Decimal(str(value)))
+
+
+def approx_distinct(col: str, lg_k: int = 17) -> Column:
+    """Estimated number of distinct values of ``col`` from a mergeable HyperLogLog sketch.
+
+    ``lg_k`` sets 2^lg_k buckets (standard error about 1.04 / sqrt(2^lg_k):
+    0.3 % at 17, 0.6 % at 15). The sketch is one binary value per group and
+    task, merged map-side; small groups are counted exactly.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")

@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 
 from starfeed.functions import bands as B
 from starfeed.functions import dates as D
+from starfeed.functions.numeric import approx_distinct
 
-# Size of the distinct-count sketches (HyperLogLog, 2^17 buckets): standard
-# error about 0.3 %, so every estimate stays well within 2 %. A sketch is one
-# binary value, merged map-side; small groups are counted exactly.
+# Size of the distinct-count sketches for estimates that must stay within 2 %.
 SKETCH_LG_K = 17
 
 
-def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
-    """Estimated number of distinct values of ``col`` from a mergeable HyperLogLog sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
-
-
 def survey_by_gender(fact_survey_response: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Number of survey responses per respondent gender."""
     per_customer = fact_survey_response.groupBy("CustomerKey").agg(F.count(F.lit(1)).alias("n"))
@@ -79,13 +73,6 @@ def survey_categories_by_demographic(fact_survey_response: DataFrame, dim_custom
             .orderBy("CalendarYear", "MonthNumberOfYear", "Gender", "MaritalStatus"))
 
 
-def _band_order(bands) -> "F.Column":
-    expr = None
-    for i, (label, _) in enumerate(bands):
-        expr = F.when(F.col("AgeRange") == label, i) if expr is None else expr.when(F.col("AgeRange") == label, i)
-    return expr
-
-
 def survey_categories_by_age(fact_survey_response: DataFrame, dim_customer: DataFrame,
                              as_of: dt.date = B.DEFAULT_AS_OF) -> DataFrame:
     """Distinct product categories asked about per respondent age band (youngest band first)."""
@@ -93,7 +80,7 @@ def survey_categories_by_age(fact_survey_response: DataFrame, dim_customer: Data
     joined = asked.join(dim_customer.select("CustomerKey", "BirthDate"), "CustomerKey")
     out = (joined.groupBy(B.age_band(F.col("BirthDate"), B.SURVEY_AGE_BANDS, as_of).alias("AgeRange"))
            .agg(F.count_distinct("ProductCategoryKey").alias("NumberOfProducts")))
-    return out.orderBy(_band_order(B.SURVEY_AGE_BANDS))
+    return out.orderBy(B.band_order("AgeRange", B.SURVEY_AGE_BANDS))
 
 
 def survey_age_gender_approx(fact_survey_response: DataFrame, dim_customer: DataFrame,
@@ -108,7 +95,7 @@ def survey_age_gender_approx(fact_survey_response: DataFrame, dim_customer: Data
     out = (joined.groupBy(B.age_band(F.col("BirthDate"), B.SURVEY_AGE_BANDS, as_of).alias("AgeRange"),
                           "Gender")
            .agg(approx_distinct("CustomerKey", lg_k).alias("approx_respondents")))
-    return out.orderBy(_band_order(B.SURVEY_AGE_BANDS), "Gender")
+    return out.orderBy(B.band_order("AgeRange", B.SURVEY_AGE_BANDS), "Gender")
 
 
 SURVEY_BY_GENDER_SQL = """

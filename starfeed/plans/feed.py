@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starfeed.functions import feedjson as J
 from starfeed.functions.dates import utc_date
+from starfeed.functions.numeric import approx_distinct
 
 PAYLOAD_COLUMNS = ["payload_id", "source_url", "fetched_at", "http_status", "content_type", "payload", "error"]
 
@@ -178,8 +179,6 @@ def feed_daily_distinct_approx(payloads: DataFrame, lg_k: int = 15) -> DataFrame
     HyperLogLog sketches with 2^15 buckets (standard error about 0.6 %) merge
     map-side; estimates stay well within 5 %.
     """
-    from starfeed.plans.customers import approx_distinct
-
     valid = ingest_project(payloads)
     return (valid.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"))
             .agg(approx_distinct("id", lg_k).alias("approx_posts"),

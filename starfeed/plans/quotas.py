@@ -18,7 +18,6 @@ from starfeed.functions import bands as B
 from starfeed.functions import dates as D
 from starfeed.operators.hierarchy import subtree_totals, tree_paths
 from starfeed.operators.preagg import money_total, sum_by_key
-from starfeed.plans.customers import _band_order
 
 
 def _guard(condition: bool) -> Column:
@@ -148,7 +147,7 @@ def quota_by_age(fact_sales_quota: DataFrame, dim_employee: DataFrame,
     joined = _per_employee(fact_sales_quota).join(dim_employee.select("EmployeeKey", "BirthDate"), "EmployeeKey")
     out = (joined.groupBy(B.age_band(F.col("BirthDate"), B.EMPLOYEE_AGE_BANDS, as_of).alias("AgeRange"))
            .agg(money_total("q").alias("TotalSalesQuota")))
-    return out.orderBy(_band_order(B.EMPLOYEE_AGE_BANDS))
+    return out.orderBy(B.band_order("AgeRange", B.EMPLOYEE_AGE_BANDS))
 
 
 def employee_hierarchy_paths(dim_employee: DataFrame) -> DataFrame:

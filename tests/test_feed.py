@@ -205,7 +205,8 @@ def test_failed_commit_leaves_the_table_readable(spark, tmp_path):
     assert sorted(tuple(r) for r in store.posts().collect()) == before
 
 
-def test_stream_resumes_and_keeps_newest_values(spark, tmp_path):
+@pytest.mark.parametrize("mode", ["changed", "overwrite"])
+def test_stream_resumes_and_keeps_newest_values(spark, tmp_path, mode):
     from starfeed.streaming.ingest import ingest_until_caught_up
 
     rows = ref.distinct_runs(payload_rows("odd"))
@@ -215,26 +216,26 @@ def test_stream_resumes_and_keeps_newest_values(spark, tmp_path):
     # Land newer payloads first, so older ones arrive late.
     ordered = sorted(rows, key=lambda r: (r["fetched_at"], r["payload_id"]), reverse=True)
     chunks = [ordered[i::4] for i in range(4)]
-    for i, chunk in enumerate(chunks[:2]):
-        ids = [r["payload_id"] for r in chunk]
-        df.where(F.col("payload_id").isin(ids)).coalesce(1).write.parquet(str(source / f"part{i}"))
     root = str(tmp_path / "posts")
-    ingest_until_caught_up(spark, str(source), root, "changed", glob="*.parquet", max_files_per_trigger=1)
-    for i, chunk in enumerate(chunks[2:], start=2):
-        ids = [r["payload_id"] for r in chunk]
-        df.where(F.col("payload_id").isin(ids)).coalesce(1).write.parquet(str(source / f"part{i}"))
-    store = ingest_until_caught_up(spark, str(source) , root, "changed", glob="*.parquet",
-                                   max_files_per_trigger=1)
+    for stop in (2, 4):
+        for i in range(stop - 2, stop):
+            ids = [r["payload_id"] for r in chunks[i]]
+            df.where(F.col("payload_id").isin(ids)).coalesce(1).write.parquet(str(source / f"part{i}"))
+        store = ingest_until_caught_up(spark, str(source), root, mode, glob="*.parquet", max_files_per_trigger=1)
     latest = {}
     for r in rows:
-        good, doc = ref.run_verdict(r)
+        good, doc = ref.run_verdict(r, allow_repeats=(mode == "overwrite"))
         if good:
             for e in doc:
-                latest[e["id"]] = (e["title"], e["body"])
-    got = {r["id"]: (r["title"], r["body"]) for r in store.posts().collect()}
-    assert got == latest
-    for r in store.posts().collect():
-        assert r["updated_at"] is None or r["updated_at"] >= r["ingested_at"]
+                latest[e["id"]] = (e["title"], e["body"]) if mode == "changed" else (e["userId"], e["title"], e["body"])
+    stored = store.posts().collect()
+    if mode == "changed":
+        assert {r["id"]: (r["title"], r["body"]) for r in stored} == latest
+        for r in stored:
+            assert r["updated_at"] is None or r["updated_at"] >= r["ingested_at"]
+    else:
+        assert {r["id"]: (r["user_id"], r["title"], r["body"]) for r in stored} == latest
+        assert all(r["fetched_at"] is not None for r in stored)
     assert store.log().select("payload_id").distinct().count() == store.log().count() == len(rows)
 
 
