@@ -3,13 +3,13 @@
 Every payload row is one HTTP poll; repeated rows of a ``payload_id`` are
 copies and count once. Payload-level decisions (fetch failed, broken JSON,
 not an array, bad or repeated records) are made inside each row from its own
-text, so deciding which polls are usable needs no shuffle at all. Only the
-element-level duplicate report groups elements by payload and id.
+text, so deciding which polls are usable needs no shuffle at all; so is the
+search for ids repeated within a payload.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfeed.functions import feedjson as J
@@ -72,20 +72,40 @@ def array_elements(payloads: DataFrame) -> DataFrame:
     """One row per top-level element of every usable array payload.
 
     Columns: ``payload_id``, ``source_url``, ``fetched_at``, ``pos`` (zero-based),
-    ``e`` (the element as a Variant) and ``raw`` (its original text). Each payload
-    is decoded once; nothing filters on decoded values before the explode, so the
-    decoding is never repeated inside a pushed-down filter.
+    ``e`` (the element as a Variant), ``raw`` (its original text) and
+    ``duplicate`` (its integer id occurs again in the same payload). Each payload
+    is decoded once and nothing filters on decoded values before the explode,
+    so the decoding is never repeated inside a pushed-down filter. Repeated ids
+    are found inside each payload row (sort the ids, keep those equal to their
+    neighbour), so no shuffle is needed and a huge payload stays linear.
     """
     base = distinct_payloads(payloads).where((F.col("http_status") == 200) & F.col("payload").isNotNull())
     parsed = base.select("payload_id", "source_url", "fetched_at", J.parse(F.col("payload")).alias("doc"),
                          J.raw_elements(F.col("payload")).alias("raw"))
     shaped = parsed.select("payload_id", "source_url", "fetched_at", J.as_array(F.col("doc")).alias("arr"), "raw")
     raw = F.coalesce(F.col("raw"), F.transform("arr", lambda x: F.lit(None).cast("string")))
-    zipped = shaped.select("payload_id", "source_url", "fetched_at",
+    paired = shaped.select("payload_id", "source_url", "fetched_at",
                            F.arrays_zip(F.col("arr").alias("e"), raw.alias("raw")).alias("z"))
-    return (zipped.select("payload_id", "source_url", "fetched_at", F.posexplode("z").alias("pos", "x"))
+    # (id text, position) pairs sorted by id: an element is repeated when a
+    # neighbour in that order has the same id. Sorting the flags back by
+    # position aligns them with the elements. No lambda refers to another
+    # array, so each step stays linear in the payload size.
+    pairs = paired.select("payload_id", "source_url", "fetched_at", "z", F.array_sort(F.transform(
+        "z", lambda x, i: F.struct(J.integer_id_key(x["e"], x["raw"]).alias("k"), i.alias("i")))).alias("s"))
+    n = F.size("s")
+    blank = F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("int").alias("i")))
+    before = F.slice(F.concat(blank, F.col("s")), 1, n)
+    after = F.slice(F.concat(F.col("s"), blank), 2, n)
+    flags = F.transform(F.arrays_zip(F.col("s").alias("c"), before.alias("b"), after.alias("a")), lambda t: F.struct(
+        t["c"]["i"].alias("i"),
+        (t["c"]["k"].isNotNull() & (F.coalesce(t["c"]["k"] == t["b"]["k"], F.lit(False))
+                                    | F.coalesce(t["c"]["k"] == t["a"]["k"], F.lit(False)))).alias("d")))
+    flagged = pairs.select(
+        "payload_id", "source_url", "fetched_at",
+        F.arrays_zip(F.col("z"), F.transform(F.array_sort(flags), lambda f: f["d"]).alias("d")).alias("zz"))
+    return (flagged.select("payload_id", "source_url", "fetched_at", F.posexplode("zz").alias("pos", "x"))
             .select("payload_id", "source_url", "fetched_at", F.col("pos").cast("int").alias("pos"),
-                    F.col("x.e").alias("e"), F.col("x.raw").alias("raw")))
+                    F.col("x.z.e").alias("e"), F.col("x.z.raw").alias("raw"), F.col("x.d").alias("duplicate")))
 
 
 def ingest_explode(payloads: DataFrame) -> DataFrame:
@@ -96,34 +116,22 @@ def ingest_explode(payloads: DataFrame) -> DataFrame:
 
 def _checked_elements(payloads: DataFrame) -> DataFrame:
     elements = array_elements(payloads)
-    return elements.select("*", J.record_errors(F.col("e"), F.col("raw")).alias("rule_errors"),
-                           J.integer_id_key(F.col("e"), F.col("raw")).alias("id_key"))
-
-
-def _with_duplicates(checked: DataFrame) -> DataFrame:
-    same_id = Window.partitionBy("payload_id", "id_key")
-    dup = F.when(F.col("id_key").isNotNull() & (F.count(F.lit(1)).over(same_id) > 1), F.lit(True)).otherwise(False)
-    return checked.withColumn("duplicate", dup)
+    return elements.select("*", J.record_errors(F.col("e"), F.col("raw")).alias("rule_errors"))
 
 
 def ingest_validate(payloads: DataFrame) -> DataFrame:
-    """Elements breaking at least one rule, with every broken rule once, sorted.
-
-    Duplicate ids are found on a narrow projection (payload, position, id
-    text), so the element bodies never cross the shuffle.
-    """
-    narrow = _checked_elements(payloads).select("payload_id", "pos", "rule_errors", "id_key")
-    flagged = _with_duplicates(narrow)
+    """Elements breaking at least one rule, with every broken rule once, sorted."""
+    checked = _checked_elements(payloads)
     errors = F.array_sort(F.when(F.col("duplicate"), F.array_union("rule_errors", F.array(F.lit("duplicate_id"))))
                           .otherwise(F.col("rule_errors")))
-    return (flagged.select("payload_id", "pos", errors.alias("errors"))
+    return (checked.select("payload_id", "pos", errors.alias("errors"))
             .where(F.size("errors") > 0).orderBy("payload_id", "pos"))
 
 
 def ingest_project(payloads: DataFrame) -> DataFrame:
     """Valid elements as typed rows (userId renamed user_id, other keys dropped, text as decoded)."""
-    flagged = _with_duplicates(_checked_elements(payloads))
-    return (flagged.where((F.size("rule_errors") == 0) & ~F.col("duplicate"))
+    checked = _checked_elements(payloads)
+    return (checked.where((F.size("rule_errors") == 0) & ~F.col("duplicate"))
             .select("payload_id", "pos", "fetched_at", *J.typed_record(F.col("e")))
             .orderBy("payload_id", "pos"))
 

@@ -281,3 +281,23 @@ def test_edit_activity_matches_reference(spark, folder):
         cell[2].add(pid)
     got = posts.posts_edit_activity(FJ._payloads(spark, data_dir(folder))).collect()
     assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in got} == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
+
+
+def test_replay_with_split_hot_ids_matches_reference(spark):
+    from starfeed.operators import replay
+    from starfeed.plans.posts import _empty_stored, good_records
+
+    rows = payload_rows("odd")
+    want_posts, _, want_changes = ref.replay_changed(rows)
+    records = good_records(feed.classify_payloads(FJ._payloads(spark, data_dir("odd"))))
+    # A limit of 2 rows per id splits nearly every post id into ordered chunks.
+    result = replay.change_detecting_upsert(_empty_stored(spark, "changed"), records.drop("source_url", "pos"),
+                                            max_rows_per_key=2)
+    got = {r["id"]: r for r in result.table.collect()}
+    assert set(got) == set(want_posts)
+    for pid, want in want_posts.items():
+        g = got[pid]
+        assert (g["user_id"], g["title"], g["body"], naive(g["ingested_at"]), naive(g["updated_at"])) == (
+            want["user_id"], want["title"], want["body"], want["ingested_at"], want["updated_at"]), pid
+    assert sorted((r[0], naive(r[1]), *r[2:]) for r in result.changes.collect()) == sorted(want_changes)
+    result.release()
