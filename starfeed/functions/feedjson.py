@@ -120,12 +120,15 @@ def record_errors(e: Column, raw: Column) -> Column:
 
 
 def integer_id_key(e: Column, raw: Column) -> Column:
-    """Text of the id for duplicate checks: any JSON integer (also beyond 64 bits), else null."""
+    """Text of the id for duplicate checks: any JSON integer (also beyond 64 bits), else null.
+
+    A non-object element has no ``id`` field, so its key is null.
+    """
     value = field(e, "id")
     t = kind(value)
     text = F.get_json_object(raw, "$.id")
     integer = (t == "BIGINT") | (t.rlike(_INT_DECIMAL) & F.coalesce(text.rlike(_INT_TEXT), F.lit(False)))
-    return F.when(is_object(e) & integer, F.to_json(value))
+    return F.when(integer, F.to_json(value))
 
 
 def record_text(e: Column, raw: Column) -> Column:

@@ -68,12 +68,12 @@ def ingest_payload_check(payloads: DataFrame) -> DataFrame:
                         err.alias("error")).orderBy("payload_id")
 
 
-def array_elements(payloads: DataFrame) -> DataFrame:
+def array_elements(payloads: DataFrame, with_duplicates: bool = False) -> DataFrame:
     """One row per top-level element of every usable array payload.
 
     Columns: ``payload_id``, ``source_url``, ``fetched_at``, ``pos`` (zero-based),
-    ``e`` (the element as a Variant), ``raw`` (its original text) and
-    ``duplicate`` (its integer id occurs again in the same payload). Each payload
+    ``e`` (the element as a Variant), ``raw`` (its original text) and, when
+    asked for, ``duplicate`` (its integer id occurs again in the same payload). Each payload
     is decoded once and nothing filters on decoded values before the explode,
     so the decoding is never repeated inside a pushed-down filter. Repeated ids
     are found inside each payload row (sort the ids, keep those equal to their
@@ -86,6 +86,10 @@ def array_elements(payloads: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("raw"), F.transform("arr", lambda x: F.lit(None).cast("string")))
     paired = shaped.select("payload_id", "source_url", "fetched_at",
                            F.arrays_zip(F.col("arr").alias("e"), raw.alias("raw")).alias("z"))
+    if not with_duplicates:
+        return (paired.select("payload_id", "source_url", "fetched_at", F.posexplode("z").alias("pos", "x"))
+                .select("payload_id", "source_url", "fetched_at", F.col("pos").cast("int").alias("pos"),
+                        F.col("x.e").alias("e"), F.col("x.raw").alias("raw")))
     # (id text, position) pairs sorted by id: an element is repeated when a
     # neighbour in that order has the same id. Sorting the flags back by
     # position aligns them with the elements. No lambda refers to another
@@ -115,7 +119,7 @@ def ingest_explode(payloads: DataFrame) -> DataFrame:
 
 
 def _checked_elements(payloads: DataFrame) -> DataFrame:
-    elements = array_elements(payloads)
+    elements = array_elements(payloads, with_duplicates=True)
     return elements.select("*", J.record_errors(F.col("e"), F.col("raw")).alias("rule_errors"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starfeed.functions import feedjson as J
 from starfeed.functions.dates import utc_date
 from starfeed.operators import replay
+from starfeed.operators.hotkeys import DEFAULT_MAX_ROWS, next_chunk_head, with_chunks
 from starfeed.operators.sequence import number_rows
 from starfeed.plans.feed import classify_payloads
 
@@ -115,14 +116,16 @@ def ingest_run_summary(audit_log: DataFrame) -> DataFrame:
             .orderBy("run_date", "status"))
 
 
-def posts_soft_delete(payloads: DataFrame) -> DataFrame:
+def posts_soft_delete(payloads: DataFrame, max_rows_per_page: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Which stored posts their feed page no longer returns, and since when.
 
     A post's home page is the page of the latest good run holding it. It is
     deleted when a later good run of that page does not hold it; the first
     such run dates the deletion. The lookup of "the first run of the page after
     the post's last appearance" is an as-of search: post rows and run rows of a
-    page are ordered together and each post row takes the next run row.
+    page are ordered together and each post row takes the next run row. A page
+    with very many rows is split into ordered chunks; a post row whose chunk
+    has no later run takes the first run of the following chunks.
     """
     classified = classify_payloads(payloads)
     records = good_records(classified)
@@ -136,12 +139,18 @@ def posts_soft_delete(payloads: DataFrame) -> DataFrame:
                                            F.col("payload_id").alias("run_payload_id"))).alias("at"))
     marks = last_seen.select("home_url", F.col("seen").alias("at"), "id")
     events = marks.unionByName(runs.withColumn("id", F.lit(None).cast("int")))
-    # Newest first, so "every later run" is a running frame (linear per page);
+    events, split = with_chunks(events, "home_url", F.unix_micros(F.col("at.run_ts")), max_rows_per_page)
+    # Newest first, so "every later run" is a running frame (linear per chunk);
     # a run equal to the post's last appearance sorts after the post and is excluded.
-    later = (Window.partitionBy("home_url").orderBy(F.col("at").desc(), F.col("id").asc_nulls_last())
+    later = (Window.partitionBy("home_url", "chunk").orderBy(F.col("at").desc(), F.col("id").asc_nulls_last())
              .rowsBetween(Window.unboundedPreceding, -1))
-    next_run = F.min(F.when(F.col("id").isNull(), F.col("at"))).over(later)
-    found = events.withColumn("next_run", next_run).where(F.col("id").isNotNull())
+    run_at = F.when(F.col("id").isNull(), F.col("at"))
+    found = events.withColumn("next_run", F.min(run_at).over(later))
+    if split:
+        heads = next_chunk_head(events, "home_url", run_at)
+        found = (found.join(heads, ["home_url", "chunk"], "left")
+                 .withColumn("next_run", F.coalesce("next_run", "next_head")))
+    found = found.where(F.col("id").isNotNull())
     return (found.select("id", "home_url", F.col("next_run").isNotNull().alias("is_deleted"),
                          F.col("next_run.run_ts").alias("deleted_at"))
             .orderBy("id"))

@@ -83,10 +83,12 @@ def test_overwrite_run_matches_sequential_reference(spark, folder, tmp_path):
     assert {r["id"]: (r["user_id"], r["title"], r["body"], r["fetched_at"]) for r in got} == want
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_soft_delete_matches_reference(spark, folder):
+@pytest.mark.parametrize("folder,limit", [("sf0.01", None), ("odd", None), ("odd", 3)])
+def test_soft_delete_matches_reference(spark, folder, limit):
     want = ref.soft_delete(payload_rows(folder))
-    got = posts.posts_soft_delete(FJ._payloads(spark, data_dir(folder))).collect()
+    p = FJ._payloads(spark, data_dir(folder))
+    # A limit of 3 rows per page splits every page into ordered chunks.
+    got = (posts.posts_soft_delete(p) if limit is None else posts.posts_soft_delete(p, limit)).collect()
     assert {r["id"]: (r["home_url"], r["is_deleted"], naive(r["deleted_at"])) for r in got} == want
 
 
