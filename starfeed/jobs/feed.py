@@ -40,7 +40,7 @@ def apply_payloads(store: PostsStore, payloads: DataFrame, batch_id: int = 0, da
         records = posts.good_records(classified, strict=strict)
         cached = None
         if strict:
-            result = replay.change_detecting_upsert(store.table(), records.drop("source_url", "pos"))
+            result = replay.change_detecting_upsert(store.table(), records.drop("source_url", "pos"), cache=True)
             table, counts, cached = result.table, result.counts, result
         else:
             table, counts = replay.overwriting_upsert(store.table(), records.drop("source_url"), stamp)
