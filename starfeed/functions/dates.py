@@ -114,7 +114,7 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
-# DuckDB rendering of the report calendar, used by the reference SQL of the
+# DuckDB rendering of the report calendar, used by the check SQL of the
 # reports: every real date from 2021-01-01 to 2025-12-31 with its attributes.
 CALENDAR_CTE_SQL = """cal AS (
   SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS DateKey,

@@ -157,7 +157,8 @@ def organization_finance_rollup(fact_finance: DataFrame, dim_organization: DataF
             .orderBy("OrganizationKey"))
 
 
-# Reference SQL (DuckDB) for the finance reports, over views named as the tables.
+# Check SQL (DuckDB) giving the expected result of each finance report, over views named as
+# the tables; the tests compare the reports with it.
 FINANCE_BY_OWNERSHIP_SQL = """
 SELECT o.PercentageOfOwnership, COUNT(*) AS RecordCount,
        CAST(SUM(f.Amount) AS DECIMAL(29,4)) AS TotalAmount,

@@ -52,10 +52,16 @@ def _empty_stored(spark, mode: str) -> DataFrame:
     return empty_frame(spark, STORED_SCHEMAS[mode])
 
 
+def _run_bound(payloads: DataFrame) -> int:
+    """An upper bound on the number of runs: the landed row count (read from Parquet metadata)."""
+    return payloads.count()
+
+
 def replayed_posts(payloads: DataFrame) -> DataFrame:
     """The posts table after every payload has run through the change-detecting ingest."""
     records = good_records(classify_payloads(payloads))
-    result = replay.change_detecting_upsert(_empty_stored(payloads.sparkSession, "changed"), records)
+    result = replay.change_detecting_upsert(_empty_stored(payloads.sparkSession, "changed"), records,
+                                            runs_at_most=_run_bound(payloads))
     return result.table.select(*replay.POSTS_COLUMNS)
 
 
@@ -64,7 +70,8 @@ def replayed_audit_log(payloads: DataFrame, dag_id: str | None = None,
     """The audit log the change-detecting ingest writes: one row per run, ids 1, 2, 3 ... in run order."""
     classified = classify_payloads(payloads)
     records = good_records(classified)
-    result = replay.change_detecting_upsert(_empty_stored(payloads.sparkSession, "changed"), records)
+    result = replay.change_detecting_upsert(_empty_stored(payloads.sparkSession, "changed"), records,
+                                            runs_at_most=_run_bound(payloads))
     runs = run_rows(classified, result.counts)
     labelled = runs.select("*", F.lit(dag_id).cast("string").alias("dag_id"),
                            F.lit(task_id).cast("string").alias("task_id"))
@@ -76,7 +83,7 @@ def replayed_audit_log(payloads: DataFrame, dag_id: str | None = None,
 def posts_change_feed(payloads: DataFrame) -> DataFrame:
     """One row per post inserted or updated by a good run, with the values written."""
     records = good_records(classify_payloads(payloads))
-    return replay.change_feed(records).orderBy("run_ts", "run_payload_id", "id")
+    return replay.change_feed(records, _run_bound(payloads)).orderBy("run_ts", "run_payload_id", "id")
 
 
 def ingest_recent_runs(audit_log: DataFrame, n: int = 5, status: str | None = None, since=None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB reference runner."""
+"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB query runner."""
 
 from __future__ import annotations
 

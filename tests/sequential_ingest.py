@@ -1,4 +1,4 @@
-"""A plain-Python, one-run-at-a-time reference of the feed ingest, used only by the tests.
+"""A plain-Python, one-run-at-a-time model of the feed ingest, used only by the tests.
 
 It reads payload rows (dicts) and applies every run sequentially, exactly as a
 single-process ingest would, so the set-based Spark plans can be checked

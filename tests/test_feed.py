@@ -1,4 +1,4 @@
-"""Feed checks and the stored ingest, against a sequential Python reference and hand-built payloads."""
+"""Feed checks and the stored ingest, against a sequential Python model and hand-built payloads."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import feed_reference as ref
+import sequential_ingest as model
 from conftest import data_dir
 from starfeed.jobs import feed as FJ
 from starfeed.plans import feed, posts
@@ -45,9 +45,9 @@ def make_payloads(spark, items):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_change_detecting_run_matches_sequential_reference(spark, folder, tmp_path):
+def test_change_detecting_run_matches_sequential_model(spark, folder, tmp_path):
     rows = payload_rows(folder)
-    want_posts, want_audit, want_changes = ref.replay_changed(rows)
+    want_posts, want_audit, want_changes = model.replay_changed(rows)
     store = PostsStore(spark, str(tmp_path / "store"), "changed").create_if_missing()
     FJ.apply_payloads(store, FJ._payloads(spark, data_dir(folder)))
     got = {r["id"]: r.asDict() for r in store.posts().collect()}
@@ -69,7 +69,7 @@ def test_change_detecting_run_matches_sequential_reference(spark, folder, tmp_pa
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_replayed_plans_agree_with_the_stored_job(spark, folder):
     p = FJ._payloads(spark, data_dir(folder))
-    want_posts, want_audit, _ = ref.replay_changed(payload_rows(folder))
+    want_posts, want_audit, _ = model.replay_changed(payload_rows(folder))
     assert posts.replayed_posts(p).count() == len(want_posts)
     log = posts.replayed_audit_log(p).collect()
     assert [(r["id"], r["records_inserted"], r["records_updated"], r["status"]) for r in log] == [
@@ -77,15 +77,15 @@ def test_replayed_plans_agree_with_the_stored_job(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_overwrite_run_matches_sequential_reference(spark, folder, tmp_path):
-    want = ref.replay_overwrite(payload_rows(folder))
+def test_overwrite_run_matches_sequential_model(spark, folder, tmp_path):
+    want = model.replay_overwrite(payload_rows(folder))
     got = FJ.ingest_posts_overwrite_run(spark, data_dir(folder), location=str(tmp_path / "ow")).collect()
     assert {r["id"]: (r["user_id"], r["title"], r["body"], r["fetched_at"]) for r in got} == want
 
 
 @pytest.mark.parametrize("folder,limit", [("sf0.01", None), ("odd", None), ("odd", 3)])
-def test_soft_delete_matches_reference(spark, folder, limit):
-    want = ref.soft_delete(payload_rows(folder))
+def test_soft_delete_matches_model(spark, folder, limit):
+    want = model.soft_delete(payload_rows(folder))
     p = FJ._payloads(spark, data_dir(folder))
     # A limit of 3 rows per page splits every page into ordered chunks.
     got = (posts.posts_soft_delete(p) if limit is None else posts.posts_soft_delete(p, limit)).collect()
@@ -93,21 +93,21 @@ def test_soft_delete_matches_reference(spark, folder, limit):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_element_checks_match_reference(spark, folder):
-    rows = ref.distinct_runs(payload_rows(folder))
+def test_element_checks_match_model(spark, folder):
+    rows = model.distinct_runs(payload_rows(folder))
     p = FJ._payloads(spark, data_dir(folder))
     checks = {r["payload_id"]: (r["n_records"], r["error"]) for r in feed.ingest_payload_check(p).collect()}
     want_validate, want_project, exploded = {}, {}, {}
     for r in rows:
-        err, doc = ref.payload_error(r)
+        err, doc = model.payload_error(r)
         assert checks[r["payload_id"]] == ((len(doc), None) if err is None else (None, err))
         if err:
             continue
-        ids = [e["id"] for e in doc if isinstance(e, dict) and "id" in e and ref.is_int(e["id"])]
+        ids = [e["id"] for e in doc if isinstance(e, dict) and "id" in e and model.is_int(e["id"])]
         for pos, e in enumerate(doc):
             exploded[(r["payload_id"], pos)] = e
-            errors = ref.element_errors(e)
-            if isinstance(e, dict) and ref.is_int(e.get("id")) and ids.count(e["id"]) > 1:
+            errors = model.element_errors(e)
+            if isinstance(e, dict) and model.is_int(e.get("id")) and ids.count(e["id"]) > 1:
                 errors = sorted(errors + ["duplicate_id"])
             if errors:
                 want_validate[(r["payload_id"], pos)] = errors
@@ -211,7 +211,7 @@ def test_failed_commit_leaves_the_table_readable(spark, tmp_path):
 def test_stream_resumes_and_keeps_newest_values(spark, tmp_path, mode):
     from starfeed.streaming.ingest import ingest_until_caught_up
 
-    rows = ref.distinct_runs(payload_rows("odd"))
+    rows = model.distinct_runs(payload_rows("odd"))
     source = tmp_path / "landing"
     source.mkdir()
     df = FJ._payloads(spark, data_dir("odd")).dropDuplicates(["payload_id"])
@@ -226,7 +226,7 @@ def test_stream_resumes_and_keeps_newest_values(spark, tmp_path, mode):
         store = ingest_until_caught_up(spark, str(source), root, mode, glob="*.parquet", max_files_per_trigger=1)
     latest = {}
     for r in rows:
-        good, doc = ref.run_verdict(r, allow_repeats=(mode == "overwrite"))
+        good, doc = model.run_verdict(r, allow_repeats=(mode == "overwrite"))
         if good:
             for e in doc:
                 latest[e["id"]] = (e["title"], e["body"]) if mode == "changed" else (e["userId"], e["title"], e["body"])
@@ -242,8 +242,8 @@ def test_stream_resumes_and_keeps_newest_values(spark, tmp_path, mode):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_poll_health_matches_reference(spark, folder):
-    want = ref.poll_health(payload_rows(folder))
+def test_poll_health_matches_model(spark, folder):
+    want = model.poll_health(payload_rows(folder))
     got = feed.feed_poll_health(FJ._payloads(spark, data_dir(folder))).collect()
     assert {r[0]: (r[1], r[2], r[3], r[4], naive(r[5])) for r in got} == want
     assert all(r[1] == r[2] + r[3] + r[4] for r in got)
@@ -253,13 +253,13 @@ def test_poll_health_matches_reference(spark, folder):
 def test_daily_distinct_estimates_within_bounds(spark, folder):
     rows = payload_rows(folder)
     exact = {}
-    for r in ref.distinct_runs(rows):
-        err, doc = ref.payload_error(r)
+    for r in model.distinct_runs(rows):
+        err, doc = model.payload_error(r)
         if err:
             continue
-        ids = [e["id"] for e in doc if isinstance(e, dict) and "id" in e and ref.is_int(e["id"])]
+        ids = [e["id"] for e in doc if isinstance(e, dict) and "id" in e and model.is_int(e["id"])]
         for e in doc:
-            if not ref.element_errors(e) and ids.count(e["id"]) == 1:
+            if not model.element_errors(e) and ids.count(e["id"]) == 1:
                 day = r["fetched_at"].date()
                 posts_, users = exact.setdefault(day, (set(), set()))
                 posts_.add(e["id"])
@@ -272,10 +272,10 @@ def test_daily_distinct_estimates_within_bounds(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["odd"])
-def test_edit_activity_matches_reference(spark, folder):
+def test_edit_activity_matches_model(spark, folder):
     from collections import defaultdict
 
-    _, _, changes = ref.replay_changed(payload_rows(folder))
+    _, _, changes = model.replay_changed(payload_rows(folder))
     want = defaultdict(lambda: [0, 0, set()])
     for _, ts, pid, action, user, _, _ in changes:
         cell = want[(user, dt.date(ts.year, ts.month, 1))]
@@ -285,12 +285,12 @@ def test_edit_activity_matches_reference(spark, folder):
     assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in got} == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
 
 
-def test_replay_with_split_hot_ids_matches_reference(spark):
+def test_replay_with_split_hot_ids_matches_model(spark):
     from starfeed.operators import replay
     from starfeed.plans.posts import _empty_stored, good_records
 
     rows = payload_rows("odd")
-    want_posts, _, want_changes = ref.replay_changed(rows)
+    want_posts, _, want_changes = model.replay_changed(rows)
     records = good_records(feed.classify_payloads(FJ._payloads(spark, data_dir("odd"))))
     # A limit of 2 rows per id splits nearly every post id into ordered chunks.
     result = replay.change_detecting_upsert(_empty_stored(spark, "changed"), records.drop("source_url", "pos"),

@@ -1,4 +1,4 @@
-"""Every warehouse report against its DuckDB reference SQL on the sf0.01 and odd extracts."""
+"""Every warehouse report against its DuckDB check SQL on the sf0.01 and odd extracts."""
 
 from __future__ import annotations
 
@@ -59,6 +59,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference(spark, job, sql, folder):
+def test_report_matches_check_sql(spark, job, sql, folder):
     base = data_dir(folder)
     assert_same_rows(job(spark, base), base, sql)
