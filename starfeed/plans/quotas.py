@@ -258,3 +258,17 @@ SELECT e.EmployeeKey, CAST(own.q AS DECIMAL(29,4)) AS OwnQuota,
        CAST((SELECT COUNT(*) - 1 FROM closure cl WHERE cl.Anc = e.EmployeeKey) AS BIGINT) AS TeamSize
 FROM dim_employee e LEFT JOIN own ON own.EmployeeKey = e.EmployeeKey
 """
+
+EMPLOYEE_HIERARCHY_PATHS_SQL = """
+WITH RECURSIVE walk(EmployeeKey, RootEmployeeKey, Depth, Path) AS (
+  SELECT EmployeeKey, EmployeeKey, 0, [EmployeeKey]
+  FROM dim_employee
+  WHERE ParentEmployeeKey IS NULL
+     OR ParentEmployeeKey NOT IN (SELECT EmployeeKey FROM dim_employee WHERE EmployeeKey IS NOT NULL)
+  UNION ALL
+  SELECT e.EmployeeKey, w.RootEmployeeKey, w.Depth + 1, list_append(w.Path, e.EmployeeKey)
+  FROM dim_employee e JOIN walk w ON e.ParentEmployeeKey = w.EmployeeKey
+)
+SELECT d.EmployeeKey, w.RootEmployeeKey, CAST(w.Depth AS INTEGER) AS Depth, w.Path
+FROM dim_employee d LEFT JOIN walk w ON w.EmployeeKey = d.EmployeeKey
+"""

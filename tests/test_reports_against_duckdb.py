@@ -51,6 +51,7 @@ CASES = [
     (R.employee_vacation_value, quotas.EMPLOYEE_VACATION_VALUE_SQL),
     (R.quota_by_age, quotas.QUOTA_BY_AGE_SQL),
     (R.quota_rollup_by_manager_tree, quotas.QUOTA_ROLLUP_BY_MANAGER_TREE_SQL),
+    (R.employee_hierarchy_paths, quotas.EMPLOYEE_HIERARCHY_PATHS_SQL),
     (R.calendar_preview, calendar.CALENDAR_BUILD_SQL),
     (R.sales_by_customer_cohort, sales.SALES_BY_CUSTOMER_COHORT_SQL),
     (R.inventory_stockout_days, inventory.INVENTORY_STOCKOUT_DAYS_SQL),
