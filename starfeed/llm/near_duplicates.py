@@ -103,16 +103,17 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def posting_lists(nodes: DataFrame) -> DataFrame:
     """Postings (key, node, typical) under the prefix of each node that can have a link.
 
-    ``typical`` is the number of its coordinates that other nodes share.
+    ``typical`` grows with the number of nodes that share the node's coordinates.
     """
     postings = nodes.select("node", F.posexplode("signature").alias("at", "value")).select(
         "node", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(
             F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key"))
     shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     own = postings.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
-    typical = F.size("keys")
-    prefix = F.slice("keys", F.lit(1), typical - MIN_MATCHES + 1)
-    return (own.where(typical >= MIN_MATCHES)
+    agreeing = F.size("keys")
+    prefix = F.slice("keys", F.lit(1), agreeing - MIN_MATCHES + 1)
+    typical = F.aggregate("keys", F.lit(0.0), lambda total, k: total + F.log(k["n"].cast("double")))
+    return (own.where(agreeing >= MIN_MATCHES)
             .select("node", typical.alias("typical"), F.explode(prefix).alias("posting"))
             .select("posting.key", "node", "typical"))
 
@@ -165,13 +166,15 @@ def unlinked_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame) -> Data
     sizes = (open_sets.select("node", F.size("shingles").alias("n")).join(single, "node", "left")
              .select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
              .where(F.col("common") * 100 >= F.col("n") * MIN_SIMILARITY))
-    rows = store(placed.join(sizes, "node"), "unlinked")
-    a, b = (rows.select("key", *[F.col(c).alias(c + side) for c in ("node", "component", "n", "common")])
+    keys = placed.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    rows = store(placed.join(sizes, "node").join(keys, "node"), "unlinked")
+    a, b = (rows.select("key", *[F.col(c).alias(c + side) for c in ("node", "component", "n", "common", "keys")])
             for side in ("_a", "_b"))
     most = F.least("common_a", "common_b")
     possible = most * 100 >= (F.col("n_a") + F.col("n_b") - most) * MIN_SIMILARITY
-    return (a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & possible)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    first = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
+    return (a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & possible & first)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ SYMBOLS = 66
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_="
 CODES = np.full(128, SYMBOLS - 1, dtype=np.int64)
 CODES[[ord(c) for c in ALPHABET]] = np.arange(SYMBOLS)
+#: Weight of a character's own frequency against the counts of its pairs.
+BACKING = 10
 #: A token is reported if it is this much likelier random than ordinary, in nats per character.
 MIN_RATIO = 0.5
 
@@ -78,13 +80,15 @@ def count_transitions(docs: DataFrame) -> np.ndarray:
 def log_ratios(totals: np.ndarray) -> np.ndarray:
     """For each character pair, log P(next | random) - log P(next | ordinary).
 
-    One count is added to every pair. The labelled random strings are mostly
-    hexadecimal, so as many even samples of all characters join them.
+    Rare pairs lean on how common the second character is. The labelled random
+    strings are mostly hexadecimal, so an even choice among all characters has
+    an equal part in the model of random strings.
     """
-    smoothed = totals.reshape(2, SYMBOLS, SYMBOLS) + 1
-    smoothed[1] += smoothed[1].mean()
-    given = np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
-    return (given[1] - given[0]).ravel()
+    pairs = totals.reshape(2, SYMBOLS, SYMBOLS)
+    single = pairs.sum(axis=1, keepdims=True) + 1
+    single = single / single.sum(axis=2, keepdims=True)
+    ordinary, random = (pairs + BACKING * single) / (pairs.sum(axis=2, keepdims=True) + BACKING)
+    return (np.log((random + 1 / SYMBOLS) / 2) - np.log(ordinary)).ravel()
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
