@@ -3,7 +3,7 @@
 Random-looking strings are found with two character Markov models, one of random
 strings and one of ordinary identifiers, compared by log-likelihood ratio. Both
 are counted over the whole corpus: matches of the fixed patterns are the
-labelled random strings, all other long tokens the ordinary ones.
+labelled random strings, other long tokens without digits the ordinary ones.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ ASSIGN = re.compile(r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+DIGIT = re.compile("[0-9]")
 KINDS = ("assign", "access", "hex", "random")
 SYMBOLS = 66
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_="
@@ -64,7 +65,8 @@ def count_transitions(docs: DataFrame) -> np.ndarray:
             for text in batch.column(0).to_pylist():
                 if text:
                     for start, end, labelled in long_tokens(text, pattern_spans(text)):
-                        np.add.at(totals[int(labelled)], transitions(text[start:end]), 1)
+                        if labelled or not DIGIT.search(text, start, end):
+                            np.add.at(totals[int(labelled)], transitions(text[start:end]), 1)
         label, pair = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(pair), pa.array(totals[label, pair])],
                                          names=["label", "pair", "n"])

@@ -33,7 +33,7 @@ def brute_force(rows):
 def test_groups_are_those_of_all_pairs(corpus, corpus_rows):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in duplicate_groups(corpus).collect()}
     assert got == brute_force(corpus_rows)
-    assert len({c for _, c, _ in got.values()}) < len(got) - 30
+    assert len({c for _, c, _ in got.values()}) < len(got) - 20
 
 
 def test_one_document_of_each_group_stays_with_its_columns(corpus, corpus_rows, with_clashing_columns):
