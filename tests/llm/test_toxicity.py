@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 import zlib
 
-from starfeed.llm.toxicity import document_toxicity, text_features, with_toxicity, without_toxic
+from starfeed.llm.tone import text_features
+from starfeed.llm.toxicity import document_toxicity, with_toxicity, without_toxic
 from tests.llm.conftest import prose
 
 
