@@ -21,13 +21,21 @@ POST_FIELDS = [("id", "integer"), ("userId", "integer"), ("title", "string"), ("
 # Largest id and userId the posts table can hold (a 32-bit signed integer).
 MAX_KEY = 2147483647
 
-_INT_DECIMAL = r"^DECIMAL\(\d+,0\)$"
+_END = "end of payload"
+_NUMBER = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 _INT_TEXT = r"^-?[0-9]+$"
 
 
 def parse(payload: Column) -> Column:
-    """The payload as a Variant; null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a Variant; null when it is not valid JSON.
+
+    The parser stops after the first complete value and ignores what follows. So
+    the payload is put into an array before a marker: only if it is one whole
+    value does the marker come second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def as_array(doc: Column) -> Column:
@@ -101,7 +109,7 @@ def record_errors(e: Column, raw: Column) -> Column:
         present = value.isNotNull() & (t != "VOID")
         if want == "integer":
             text = F.get_json_object(raw, f"$.{name}")
-            integer = (t == "BIGINT") | (t.rlike(_INT_DECIMAL) & F.coalesce(text.rlike(_INT_TEXT), F.lit(False)))
+            integer = (t == "BIGINT") | (t.rlike(_NUMBER) & F.coalesce(text.rlike(_INT_TEXT), F.lit(False)))
             in_range = (t == "BIGINT") & F.try_variant_get(value, "$", "bigint").between(1, MAX_KEY)
             labels += [
                 F.when(obj & value.isNull(), F.lit(f"missing_{name}")),
@@ -127,8 +135,8 @@ def integer_id_key(e: Column, raw: Column) -> Column:
     value = field(e, "id")
     t = kind(value)
     text = F.get_json_object(raw, "$.id")
-    integer = (t == "BIGINT") | (t.rlike(_INT_DECIMAL) & F.coalesce(text.rlike(_INT_TEXT), F.lit(False)))
-    return F.when(integer, F.to_json(value))
+    integer = (t == "BIGINT") | (t.rlike(_NUMBER) & F.coalesce(text.rlike(_INT_TEXT), F.lit(False)))
+    return F.when(integer, text)
 
 
 def record_text(e: Column, raw: Column) -> Column:

@@ -49,11 +49,12 @@ def apply_payloads(store: PostsStore, payloads: DataFrame, batch_id: int = 0, da
         runs = posts.run_rows(classified, counts, strict=strict).persist(StorageLevel.MEMORY_AND_DISK)
         totals = runs.agg(F.count(F.lit(1)).alias("runs"),
                           F.count_if(F.col("status") == "failed").alias("failed"),
+                          F.count_if((F.col("status") == "success") & (F.col("records_fetched") > 0)).alias("seen"),
                           F.coalesce(F.sum("records_inserted"), F.lit(0)).alias("inserted"),
                           F.coalesce(F.sum("records_updated"), F.lit(0)).alias("updated")).first().asDict()
         if totals["runs"]:
-            changed = totals["inserted"] + totals["updated"] > 0
-            store.commit(table if changed else None, runs, batch_id, dag_id, task_id)
+            # Even without a change, good runs move each row's newest-seen mark, which later batches rely on.
+            store.commit(table if totals["seen"] else None, runs, batch_id, dag_id, task_id)
         if totals["failed"]:
             log.warning("%d of %d ingest runs failed; see the audit log under %s",
                         totals["failed"], totals["runs"], store.root)
@@ -160,11 +161,13 @@ def ingest_fetch_land(spark: SparkSession, base_dir: str, location: str | None =
                       timeout: float = 30) -> DataFrame:
     """Poll every feed page known from the landed payloads once and land the responses.
 
-    New payload ids continue after the largest landed id. Returns the landed rows.
+    New payload ids continue after the largest one in ``base_dir`` and in
+    ``location``. Returns the landed rows.
     """
-    from starfeed.sources.fetch import fetch_payloads, land_payloads, poll_urls
+    from starfeed.sources.fetch import fetch_payloads, land_payloads, landed_payloads, poll_urls
 
     landed = _payloads(spark, base_dir)
-    last_id = landed.agg(F.coalesce(F.max("payload_id"), F.lit(0)).alias("m")).first()["m"]
     target = location or (new_work_folder(spark, "landing") + "/post_payloads")
+    ids = landed.select("payload_id").union(landed_payloads(spark, target).select("payload_id"))
+    last_id = ids.agg(F.coalesce(F.max("payload_id"), F.lit(0)).alias("m")).first()["m"]
     return land_payloads(fetch_payloads(poll_urls(landed, int(last_id)), timeout), target)

@@ -60,6 +60,18 @@ SUITE = {
     "quota_by_manager": reports.quota_by_manager,
     "employee_vacation_value": reports.employee_vacation_value,
     "quota_by_age": reports.quota_by_age,
+    "organization_finance_rollup": reports.organization_finance_rollup,
+    "customers_by_first_purchase_approx": reports.customers_by_first_purchase_approx,
+    "survey_age_gender_approx": reports.survey_age_gender_approx,
+    "inventory_value_by_date": reports.inventory_value_by_date,
+    "inventory_stockout_days": reports.inventory_stockout_days,
+    "sales_calendar_rollup": reports.sales_calendar_rollup,
+    "sales_by_territory_year": reports.sales_by_territory_year,
+    "sales_days_to_ship_quantiles": reports.sales_days_to_ship_quantiles,
+    "sales_by_customer_cohort": reports.sales_by_customer_cohort,
+    "quota_drilldown_all": reports.quota_drilldown_all,
+    "employee_hierarchy_paths": reports.employee_hierarchy_paths,
+    "quota_rollup_by_manager_tree": reports.quota_rollup_by_manager_tree,
 }
 
 

@@ -1,15 +1,10 @@
 """Parent-child trees, walked by pointer jumping.
 
 A node is a root when its parent is null or not in the table. Every node
-keeps a pointer to an ancestor and the key path from that ancestor down to
-itself. Each step joins the nodes to the nodes they point at and replaces
-the pointer with that node's pointer, doubling the distance covered, so a
-tree of depth d is resolved in about log2(d) + 1 joins rather than d. A node
-whose pointer reaches a root is finished. After enough steps to cover every
-possible chain (2^steps >= node count) a node that is still unfinished lies on
-a reporting loop or leads into one; it gets null root, depth and path. Steps
-are cached and the final result is checkpointed to the shared folder, so the
-lineage stays short.
+keeps a pointer to an ancestor; each step replaces it with that ancestor's own
+pointer, which doubles the distance covered, so a tree of depth d takes about
+log2(d) steps rather than d. Only unfinished nodes are joined, and each step is
+checkpointed to the shared folder, so plans stay flat.
 """
 
 from __future__ import annotations
@@ -17,66 +12,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfeed.session import checkpoint_root
+
+OPEN, ROOTED, LOOPED = 0, 1, 2
+
 
 def tree_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """One row per node: ``key``, ``RootKey``, ``Depth`` and ``Path`` (keys from the root down).
 
     ``nodes`` must hold one row per key. Columns other than ``key`` and
-    ``parent`` are dropped.
+    ``parent`` are dropped. A node on a reporting loop, or below one, has null
+    root, depth and path: it is found as soon as the keys between it and its
+    pointer hold its own key, or its pointer's.
     """
-    from starfeed.session import checkpoint_root
-
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     edges = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent"))
-    key_type = dict(edges.dtypes)["node"]
-    known = edges.select(F.col("node").alias("known"))
+    none = F.array().cast(f"array<{dict(edges.dtypes)['node']}>")
     is_root = F.col("known").isNull()
-    state = (edges.join(known, F.col("parent") == F.col("known"), "left")
-             .select("node",
-                     F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("anc"),
-                     F.when(is_root, F.array().cast(f"array<{key_type}>"))
-                     .otherwise(F.array(F.col("node"))).alias("seg"),
-                     is_root.alias("done"))
-             .persist())
-    total = state.count()
-    frames, reach = [state], 1
-    while reach < total and not state.where(~F.col("done")).isEmpty():
-        target = state.select(F.col("node").alias("t_node"), F.col("anc").alias("t_anc"),
-                              F.col("seg").alias("t_seg"), F.col("done").alias("t_done"))
-        state = (state.join(target, F.col("anc") == F.col("t_node"), "left")
-                 .select("node",
-                         F.when(F.col("done"), F.col("anc")).otherwise(F.col("t_anc")).alias("anc"),
-                         F.when(F.col("done"), F.col("seg")).otherwise(F.concat("t_seg", "seg")).alias("seg"),
-                         (F.col("done") | F.coalesce(F.col("t_done"), F.lit(False))).alias("done"))
-                 .persist())
-        frames.append(state)
-        reach *= 2
-    path = F.when(F.col("done"), F.concat(F.array(F.col("anc")), F.col("seg")))
-    result = (state.select(F.col("node").alias(key), path.alias("Path"))
-              .select(key, F.col("Path")[0].alias("RootKey"), (F.size("Path") - 1).cast("int").alias("Depth"),
-                      "Path")
-              .select(key, "RootKey", F.when(F.col("Path").isNotNull(), F.col("Depth")).alias("Depth"), "Path")
-              .checkpoint())
-    for frame in frames:
-        frame.unpersist()
-    return result
+    state = (edges.join(edges.select(F.col("node").alias("known")), F.col("parent") == F.col("known"), "left")
+             .select("node", F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("anc"),
+                     F.when(is_root, none).otherwise(F.array("node")).alias("seg"),
+                     F.when(is_root, ROOTED).otherwise(OPEN).alias("status")).checkpoint())
+    while not state.where(F.col("status") == OPEN).isEmpty():
+        above = state.select(*[F.col(c).alias(f"t_{c}") for c in state.columns])
+        looped = (F.col("t_status") == LOOPED) | F.array_contains("t_seg", F.col("node"))
+        moved = (state.where(F.col("status") == OPEN).join(above, F.col("anc") == F.col("t_node"))
+                 .select("node", F.col("t_anc").alias("anc"),
+                         F.when(looped, none).otherwise(F.concat("t_seg", "seg")).alias("seg"),
+                         F.when(looped, LOOPED).otherwise(F.col("t_status")).alias("status")))
+        state = state.where(F.col("status") != OPEN).union(moved).checkpoint()
+    path = F.when(F.col("status") == ROOTED, F.concat(F.array("anc"), "seg"))
+    return (state.select(F.col("node").alias(key), path.alias("Path"))
+            .select(key, F.col("Path")[0].alias("RootKey"),
+                    F.when(F.col("Path").isNotNull(), F.size("Path") - 1).cast("int").alias("Depth"), "Path"))
 
 
 def subtree_totals(paths: DataFrame, key: str, own: DataFrame, value: str) -> DataFrame:
     """Per node: its ``value``, the sum over itself and every node below it, and the number below it.
 
     ``paths`` comes from :func:`tree_paths`; ``own`` holds ``key`` and ``value``
-    with one row per key. Each node contributes to every ancestor on its path,
-    so the work is the total path length (nodes times mean depth). Nodes
-    without a path count only for themselves.
+    with one row per key. After step k a node has the sum over the nodes less
+    than 2^k levels below it; then it gets the sums of those 2^k levels below.
+    Nodes without a path count only for themselves.
     """
-    links = (paths.select(F.col(key).alias("member"),
-                          F.coalesce(F.col("Path"), F.array(F.col(key))).alias("chain"))
-             .select("member", F.explode("chain").alias("head")))
-    valued = links.join(own.select(F.col(key).alias("member"), F.col(value).alias("v")), "member", "left")
-    team = valued.groupBy("head").agg(F.sum("v").alias("team_total"),
-                                      (F.count(F.lit(1)) - 1).alias("team_size"))
-    return (paths.select(key)
-            .join(own.select(key, value), key, "left")
-            .join(team.withColumnRenamed("head", key), key, "left"))
+    kind = own.agg(F.sum(value)).schema[0].dataType
+    state = (paths.select(F.col(key).alias("node"),
+                          F.when(F.size("Path") > 1, F.try_element_at("Path", F.lit(-2))).alias("up"))
+             .join(own.select(F.col(key).alias("node"), F.col(value).cast(kind).alias("total")), "node", "left")
+             .withColumn("n", F.lit(1).cast("long")).checkpoint())
+    while not state.where("up IS NOT NULL").isEmpty():
+        below = (state.where("up IS NOT NULL").groupBy(F.col("up").alias("node"))
+                 .agg(F.sum("total").alias("more"), F.sum("n").alias("more_n")))
+        summed = state.join(below, "node", "left").select(
+            "node", "up", F.coalesce(F.col("total") + F.col("more"), "total", "more").cast(kind).alias("total"),
+            (F.col("n") + F.coalesce("more_n", F.lit(0))).alias("n"))
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        moved = summed.where("up IS NOT NULL").join(above, "up").select("node", F.col("next").alias("up"), "total", "n")
+        state = summed.where("up IS NULL").union(moved).checkpoint()
+    team = state.select(F.col("node").alias(key), F.col("total").alias("team_total"), (F.col("n") - 1).alias("team_size"))
+    return paths.select(key).join(own.select(key, value), key, "left").join(team, key, "left")

@@ -1,10 +1,9 @@
 """Checks and transforms of landed feed payloads (``post_payloads``).
 
 Every payload row is one HTTP poll; repeated rows of a ``payload_id`` are
-copies and count once. Payload-level decisions (fetch failed, broken JSON,
-not an array, bad or repeated records) are made inside each row from its own
-text, so deciding which polls are usable needs no shuffle at all; so is the
-search for ids repeated within a payload.
+copies and count once, which takes one shuffle. Payload-level decisions (fetch
+failed, broken JSON, not an array, bad or repeated records) are made inside
+each row from its own text; so is the search for ids repeated within a payload.
 """
 
 from __future__ import annotations
@@ -74,8 +73,8 @@ def array_elements(payloads: DataFrame, with_duplicates: bool = False) -> DataFr
     Columns: ``payload_id``, ``source_url``, ``fetched_at``, ``pos`` (zero-based),
     ``e`` (the element as a Variant), ``raw`` (its original text) and, when
     asked for, ``duplicate`` (its integer id occurs again in the same payload). Each payload
-    is decoded once and nothing filters on decoded values before the explode,
-    so the decoding is never repeated inside a pushed-down filter. Repeated ids
+    is decoded once: the outer explode keeps Spark from pushing a filter on the
+    decoded array, which would decode it again, below it. Repeated ids
     are found inside each payload row (sort the ids, keep those equal to their
     neighbour), so no shuffle is needed and a huge payload stays linear.
     """
@@ -87,7 +86,8 @@ def array_elements(payloads: DataFrame, with_duplicates: bool = False) -> DataFr
     paired = shaped.select("payload_id", "source_url", "fetched_at",
                            F.arrays_zip(F.col("arr").alias("e"), raw.alias("raw")).alias("z"))
     if not with_duplicates:
-        return (paired.select("payload_id", "source_url", "fetched_at", F.posexplode("z").alias("pos", "x"))
+        return (paired.select("payload_id", "source_url", "fetched_at", F.posexplode_outer("z").alias("pos", "x"))
+                .where("pos IS NOT NULL")
                 .select("payload_id", "source_url", "fetched_at", F.col("pos").cast("int").alias("pos"),
                         F.col("x.e").alias("e"), F.col("x.raw").alias("raw")))
     # (id text, position) pairs sorted by id: an element is repeated when a
@@ -107,7 +107,8 @@ def array_elements(payloads: DataFrame, with_duplicates: bool = False) -> DataFr
     flagged = pairs.select(
         "payload_id", "source_url", "fetched_at",
         F.arrays_zip(F.col("z"), F.transform(F.array_sort(flags), lambda f: f["d"]).alias("d")).alias("zz"))
-    return (flagged.select("payload_id", "source_url", "fetched_at", F.posexplode("zz").alias("pos", "x"))
+    return (flagged.select("payload_id", "source_url", "fetched_at", F.posexplode_outer("zz").alias("pos", "x"))
+            .where("pos IS NOT NULL")
             .select("payload_id", "source_url", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     F.col("x.z.e").alias("e"), F.col("x.z.raw").alias("raw"), F.col("x.d").alias("duplicate")))
 
@@ -132,12 +133,16 @@ def ingest_validate(payloads: DataFrame) -> DataFrame:
             .where(F.size("errors") > 0).orderBy("payload_id", "pos"))
 
 
-def ingest_project(payloads: DataFrame) -> DataFrame:
+def valid_records(payloads: DataFrame) -> DataFrame:
     """Valid elements as typed rows (userId renamed user_id, other keys dropped, text as decoded)."""
     checked = _checked_elements(payloads)
     return (checked.where((F.size("rule_errors") == 0) & ~F.col("duplicate"))
-            .select("payload_id", "pos", "fetched_at", *J.typed_record(F.col("e")))
-            .orderBy("payload_id", "pos"))
+            .select("payload_id", "pos", "fetched_at", *J.typed_record(F.col("e"))))
+
+
+def ingest_project(payloads: DataFrame) -> DataFrame:
+    """The valid records of all payloads, in their order."""
+    return valid_records(payloads).orderBy("payload_id", "pos")
 
 
 def ingest_constraints(payloads: DataFrame) -> DataFrame:
@@ -191,7 +196,7 @@ def feed_daily_distinct_approx(payloads: DataFrame, lg_k: int = 15) -> DataFrame
     HyperLogLog sketches with 2^15 buckets (standard error about 0.6 %) merge
     map-side; estimates stay well within 5 %.
     """
-    valid = ingest_project(payloads)
+    valid = valid_records(payloads)
     return (valid.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"))
             .agg(approx_distinct("id", lg_k).alias("approx_posts"),
                  approx_distinct("user_id", lg_k).alias("approx_authors"))

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfeed.operators.sequence import number_rows
@@ -40,10 +40,10 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | No
 
 
 def fetch_payloads(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_S,
-                   getter: Callable[[str, float], tuple] | None = None) -> DataFrame:
+                   getter: Callable[[str, float], tuple] | None = None, requests_at_once: int = 32) -> DataFrame:
     """One payload row per row of ``urls`` (columns ``payload_id``, ``source_url``), fetched in parallel.
 
-    Each partition fetches its own URLs with ``getter`` (default: :func:`http_get`).
+    The URLs are spread over ``requests_at_once`` partitions. Each partition fetches its own URLs with ``getter`` (default: :func:`http_get`).
     """
     # Ship this module's code with the task, so executors need no install of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,7 +58,15 @@ def fetch_payloads(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_S,
                 rows.append((pid, url, fetched_at, status, ctype, body, error))
             yield pd.DataFrame(rows, columns=PAYLOAD_SCHEMA.names)
 
-    return urls.select("payload_id", "source_url").mapInPandas(fetch, PAYLOAD_SCHEMA)
+    spread = urls.select("payload_id", "source_url").repartition(requests_at_once, "source_url")
+    return spread.mapInPandas(fetch, PAYLOAD_SCHEMA)
+
+
+def landed_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """The rows landed in ``location`` so far; none if the folder does not exist yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return spark.read.schema(PAYLOAD_SCHEMA).parquet(location) if there else spark.createDataFrame([], PAYLOAD_SCHEMA)
 
 
 def land_payloads(fetched: DataFrame, location: str) -> DataFrame:
