@@ -22,7 +22,13 @@ _CAPITALS, _PUNCTUATION = slice(65, 91), list(_MARKS)
 NEAR_WORDS = 6
 
 
-def text_features(text: str | None, insults: frozenset[bytes], learned: frozenset[bytes],
+def by_length(stems: list[str]) -> dict[int, frozenset[bytes]]:
+    """Word beginnings, grouped by their number of bytes."""
+    plain = {s.encode() for s in stems}
+    return {n: frozenset(s for s in plain if len(s) == n) for n in {len(s) for s in plain}}
+
+
+def text_features(text: str | None, insults: frozenset[bytes], stems: dict[int, frozenset[bytes]],
                   readers: frozenset[bytes]) -> list[float]:
     """Dense features; all are 0 for a null text or one without words."""
     raw = (text or "").encode()
@@ -34,7 +40,7 @@ def text_features(text: str | None, insults: frozenset[bytes], learned: frozense
     near = sum(not readers.isdisjoint(words[max(0, i - NEAR_WORDS):i + NEAR_WORDS + 1]) for i in hits)
     plain = lower.translate(_LEET).translate(None, _MARKS).split()
     disguised = max(0, sum(w in insults for w in plain) - len(hits))
-    known = sum(w in learned for w in words)
+    known = sum(w[:size] in own for size, own in stems.items() for w in words)
     counts = np.bincount(np.frombuffer(raw, dtype=np.uint8), minlength=256)
     n = len(words)
     return [len(hits) / n, float(np.log1p(len(hits))), known / n, float(np.log1p(known)), near / n, disguised / n,

@@ -15,28 +15,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfeed.llm.tables import read_corpus, store
-from starfeed.llm.tone import INSULTS, SECOND_PERSON, text_features
+from starfeed.llm.tone import INSULTS, SECOND_PERSON, by_length, text_features
 
 
 def features(text: Column, learned: list[str]) -> Column:
-    insults, known, readers = (frozenset(w.encode() for w in words) for words in (INSULTS, learned, SECOND_PERSON))
+    insults, readers = (frozenset(w.encode() for w in words) for words in (INSULTS, SECOND_PERSON))
+    stems = by_length(learned)
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(t, insults, known, readers) for t in texts])
+        return pd.Series([text_features(t, insults, stems, readers) for t in texts])
 
     return array_to_vector(measure.asNondeterministic()(text))
 
 
-def learn_lexicon(labelled: DataFrame, least_share: float = 0.05, least_ratio: float = 10, size: int = 200) -> list[str]:
-    """Words that many toxic documents have and few others do."""
-    words = labelled.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), "[^\\p{L}]+"))).alias("word"))
-    totals = labelled.agg(F.sum("label"), F.count("label")).first()
-    toxic, clean = totals[0] or 0, (totals[1] or 0) - (totals[0] or 0)
-    counted = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("label").alias("n"))
-    ratio = (F.col("toxic") / max(toxic, 1)) / ((F.col("n") - F.col("toxic") + 1) / (clean + 1))
-    return [r["word"] for r in counted.where((F.col("toxic") >= max(5, least_share * toxic)) & (ratio >= least_ratio))
-            .orderBy(ratio.desc(), "word").limit(size).collect() if r["word"]]
+def learn_lexicon(labelled: DataFrame, least_ratio: float = 4, least_deviation: float = 5, size: int = 200) -> list[str]:
+    """Beginnings of words (five letters) that are far more common in toxic documents than chance allows.
+
+    Beginnings also catch inflected and compound insults of languages the fixed list covers badly.
+    """
+    words = F.filter(F.split(F.lower("text"), "[^\\p{L}]+"), lambda w: F.char_length(w) >= 5)
+    stems = F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, 5)))
+    share = labelled.agg(F.avg("label")).first()[0] or 0.0
+    counted = (labelled.select("label", F.explode(stems).alias("stem")).groupBy("stem")
+               .agg(F.sum("label").alias("toxic"), F.count("label").alias("n")))
+    expected = F.col("n") * F.lit(share)
+    deviation = (F.col("toxic") - expected) / F.sqrt(expected + 1)
+    found = counted.where((deviation >= least_deviation) & (F.col("toxic") >= least_ratio * expected))
+    return [r["stem"] for r in found.orderBy(deviation.desc(), "stem").limit(size).collect()]
 
 
 def held_out(doc_id: Column) -> Column:

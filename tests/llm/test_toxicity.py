@@ -46,7 +46,7 @@ def test_columns_stay_and_few_labels_give_their_share(spark, corpus, with_clashi
 
 
 def test_disguised_insults_and_near_pronouns_count():
-    sets = frozenset([b"idiot"]), frozenset(), frozenset([b"you"])
+    sets = frozenset([b"idiot"]), {}, frozenset([b"you"])
     plain, disguised = text_features("You idiot", *sets), text_features("an 1d10t", *sets)
     assert plain[0] == 0.5 and plain[4] == 0.5 and plain[5] == 0
     assert disguised[0] == 0 and disguised[5] == 0.5
