@@ -139,22 +139,36 @@ def posts_edit_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.posts_edit_activity(_payloads(spark, base_dir))
 
 
+def _audit_log(spark: SparkSession, base_dir: str, location: str | None) -> DataFrame:
+    """The audit log kept under ``location``, or else the one that a replay of every landed payload gives."""
+    if location:
+        return PostsStore(spark, location).audit_log()
+    return posts.replayed_audit_log(_payloads(spark, base_dir))
+
+
+def _posts_table(spark: SparkSession, base_dir: str, location: str | None) -> DataFrame:
+    """The posts table kept under ``location``, or else the one that a replay of every landed payload gives."""
+    if location:
+        return PostsStore(spark, location).posts()
+    return posts.replayed_posts(_payloads(spark, base_dir))
+
+
 def ingest_recent_runs(spark: SparkSession, base_dir: str, n: int = 5, status: str | None = None,
-                       since=None) -> DataFrame:
-    return posts.ingest_recent_runs(posts.replayed_audit_log(_payloads(spark, base_dir)), n, status, since)
+                       since=None, location: str | None = None) -> DataFrame:
+    return posts.ingest_recent_runs(_audit_log(spark, base_dir, location), n, status, since)
 
 
 def ingest_table_check(spark: SparkSession, base_dir: str, n: int = 10, user_id: int | None = None,
-                       since=None) -> DataFrame:
-    return posts.ingest_table_check(posts.replayed_posts(_payloads(spark, base_dir)), n, user_id, since)
+                       since=None, location: str | None = None) -> DataFrame:
+    return posts.ingest_table_check(_posts_table(spark, base_dir, location), n, user_id, since)
 
 
-def posts_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.posts_by_user(posts.replayed_posts(_payloads(spark, base_dir)))
+def posts_by_user(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    return posts.posts_by_user(_posts_table(spark, base_dir, location))
 
 
-def ingest_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.ingest_run_summary(posts.replayed_audit_log(_payloads(spark, base_dir)))
+def ingest_run_summary(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    return posts.ingest_run_summary(_audit_log(spark, base_dir, location))
 
 
 def ingest_fetch_land(spark: SparkSession, base_dir: str, location: str | None = None,

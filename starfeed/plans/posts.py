@@ -123,43 +123,37 @@ def ingest_run_summary(audit_log: DataFrame) -> DataFrame:
             .orderBy("run_date", "status"))
 
 
-def posts_soft_delete(payloads: DataFrame, max_rows_per_page: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def posts_soft_delete(payloads: DataFrame, max_runs_per_page: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Which stored posts their feed page no longer returns, and since when.
 
     A post's home page is the page of the latest good run holding it. It is
-    deleted when a later good run of that page does not hold it; the first
-    such run dates the deletion. The lookup of "the first run of the page after
-    the post's last appearance" is an as-of search: post rows and run rows of a
-    page are ordered together and each post row takes the next run row. A page
-    with very many rows is split into ordered chunks; a post row whose chunk
-    has no later run takes the first run of the following chunks.
+    deleted when a later good run of that page does not hold it; the first such
+    run dates the deletion. As the post's last run is itself a run of its home
+    page, each run is given the next good run of its page, and posts look
+    theirs up by run. Only runs are ordered, never posts. The runs of a page
+    with very many of them are split into ordered chunks.
     """
     classified = classify_payloads(payloads)
-    records = good_records(classified)
-    last_seen = records.groupBy("id").agg(
-        F.max_by("source_url", F.struct("run_ts", "run_payload_id")).alias("home_url"),
-        F.max(F.struct("run_ts", "run_payload_id")).alias("seen"))
-    # Bad runs keep a null position: the window below ignores them.
+    at = F.struct("run_ts", "run_payload_id")
+    last_seen = (good_records(classified).groupBy("id")
+                 .agg(F.max(at).alias("seen"), F.max_by("source_url", at).alias("home_url"))
+                 .select("id", "home_url", F.col("seen.run_payload_id").alias("run_payload_id")))
+    # Bad runs keep a null position and sort last, so no good run is followed by one before the end.
     runs = classified.select(
-        F.col("source_url").alias("home_url"),
+        F.col("source_url").alias("page"),
         F.when(F.col("run_good"), F.struct(F.col("fetched_at").alias("run_ts"),
                                            F.col("payload_id").alias("run_payload_id"))).alias("at"))
-    marks = last_seen.select("home_url", F.col("seen").alias("at"), "id")
-    events = marks.unionByName(runs.withColumn("id", F.lit(None).cast("int")))
-    events, split = with_chunks(events, "home_url", F.unix_micros(F.col("at.run_ts")), max_rows_per_page)
-    # Newest first, so "every later run" is a running frame (linear per chunk);
-    # a run equal to the post's last appearance sorts after the post and is excluded.
-    later = (Window.partitionBy("home_url", "chunk").orderBy(F.col("at").desc(), F.col("id").asc_nulls_last())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    run_at = F.when(F.col("id").isNull(), F.col("at"))
-    found = events.withColumn("next_run", F.min(run_at).over(later))
+    runs, split = with_chunks(runs, "page", F.unix_micros(F.col("at.run_ts")), max_runs_per_page)
+    in_order = Window.partitionBy("page", "chunk").orderBy(F.col("at").asc_nulls_last())
+    followed = runs.withColumn("next_run", F.lead("at").over(in_order))
     if split:
-        heads = next_chunk_head(events, "home_url", run_at)
-        found = (found.join(heads, ["home_url", "chunk"], "left")
-                 .withColumn("next_run", F.coalesce("next_run", "next_head")))
-    found = found.where(F.col("id").isNotNull())
-    return (found.select("id", "home_url", F.col("next_run").isNotNull().alias("is_deleted"),
-                         F.col("next_run.run_ts").alias("deleted_at"))
+        heads = next_chunk_head(runs, "page", F.col("at"))
+        followed = (followed.join(heads, ["page", "chunk"], "left")
+                    .withColumn("next_run", F.coalesce("next_run", "next_head")))
+    next_runs = followed.select(F.col("at.run_payload_id").alias("run_payload_id"),
+                                F.col("next_run.run_ts").alias("deleted_at"))
+    return (last_seen.join(next_runs, "run_payload_id")
+            .select("id", "home_url", F.col("deleted_at").isNotNull().alias("is_deleted"), "deleted_at")
             .orderBy("id"))
 
 

@@ -60,3 +60,14 @@ def test_polls_into_one_folder_get_their_own_ids(spark, tmp_path):
     land_payloads(fetched, target)
     FJ.ingest_fetch_land(spark, str(tmp_path), location=target, timeout=0.1)
     assert sorted(r[0] for r in landed_payloads(spark, target).select("payload_id").collect()) == [8, 9, 10]
+
+
+def test_log_and_table_queries_read_a_stored_ingest(spark, tmp_path):
+    spark.createDataFrame([payload(1, 1, "old"), payload(2, 2, "new", post=2)],
+                          PAYLOAD_SCHEMA).write.parquet(f"{tmp_path}/post_payloads.parquet")
+    base, location = str(tmp_path), f"{tmp_path}/store"
+    FJ.ingest_posts_run(spark, base, location=location, dag_id="kept")
+    assert [r["dag_id"] for r in FJ.ingest_recent_runs(spark, base, location=location).collect()] == ["kept"] * 2
+    for query in (FJ.ingest_table_check, FJ.posts_by_user, FJ.ingest_run_summary):
+        stored = query(spark, base, location=location).collect()
+        assert stored and stored == query(spark, base).collect()
