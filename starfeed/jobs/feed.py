@@ -40,11 +40,11 @@ def apply_payloads(store: PostsStore, payloads: DataFrame, batch_id: int = 0, da
         records = posts.good_records(classified, strict=strict)
         cached = None
         if strict:
-            result = replay.change_detecting_upsert(store.table(), records.drop("source_url", "pos"), cache=True,
+            result = replay.change_detecting_upsert(store.table(records), records.drop("source_url", "pos"), cache=True,
                                                     runs_at_most=classified.count())
             table, counts, cached = result.table, result.counts, result
         else:
-            table, counts = replay.overwriting_upsert(store.table(), records.drop("source_url"), stamp)
+            table, counts = replay.overwriting_upsert(store.table(records), records.drop("source_url"), stamp)
             counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
         runs = posts.run_rows(classified, counts, strict=strict).persist(StorageLevel.MEMORY_AND_DISK)
         totals = runs.agg(F.count(F.lit(1)).alias("runs"),

@@ -71,3 +71,18 @@ def test_log_and_table_queries_read_a_stored_ingest(spark, tmp_path):
     for query in (FJ.ingest_table_check, FJ.posts_by_user, FJ.ingest_run_summary):
         stored = query(spark, base, location=location).collect()
         assert stored and stored == query(spark, base).collect()
+
+
+@pytest.mark.parametrize("mode", ["changed", "overwrite"])
+def test_commit_leaves_untouched_buckets_as_they_are(spark, tmp_path, mode):
+    store = PostsStore(spark, str(tmp_path), mode).create_if_missing()
+    far = 2**31 - 1
+    FJ.apply_payloads(store, spark.createDataFrame([payload(1, 1, "a"), payload(2, 1, "b", post=2),
+                                                    payload(3, 1, "c", post=far)], PAYLOAD_SCHEMA))
+    before = set(store.table().inputFiles())
+    assert store.superseded() == []
+    FJ.apply_payloads(store, spark.createDataFrame([payload(4, 2, "new", post=far)], PAYLOAD_SCHEMA))
+    assert {r["id"]: r["body"] for r in store.posts().collect()} == {1: "a", 2: "b", far: "new"}
+    kept = before & set(store.table().inputFiles())
+    assert kept and all("bucket=0/" in file for file in kept)
+    assert [folder.rsplit("=")[1] for folder in store.superseded()] == ["8191"]
