@@ -33,7 +33,7 @@ def ratio_half_up(numerator: Column, denominator: Column, precision: int, scale:
     """
     factor = F.lit(Decimal(10) ** scale)
     num = numerator.cast("decimal(38,4)") * factor
-    den = F.when(denominator != 0, denominator).cast("decimal(20,0)")
+    den = F.when(denominator != 0, denominator).cast("decimal(38,0)")
     rem = num % den
     quotient = ((num - rem) / den).cast("decimal(38,0)")
     away = F.signum(num) * F.signum(den)
@@ -42,6 +42,14 @@ def ratio_half_up(numerator: Column, denominator: Column, precision: int, scale:
     return (units * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
 
 
+def percent_half_up(part: Column, whole: Column) -> Column:
+    """``part * 100 / whole`` of two money amounts, as ``decimal(20,2)`` rounded half away from zero.
+
+    Null when either amount is null or ``whole`` is 0.
+    """
+    return ratio_half_up(part.cast("decimal(32,4)") * 1_000_000, whole.cast("decimal(32,4)") * 10_000, 20, 2)
+
+
 def decimal_lit(value) -> Column:
     """A decimal literal with exactly the digits of ``value`` (never a double)."""
     return F.lit(Decimal(str(value)))

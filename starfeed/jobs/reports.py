@@ -247,3 +247,25 @@ def calendar_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 def warehouse_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
     return integrity.warehouse_integrity_check({name: w[name] for name in WAREHOUSE_SCHEMAS})
+
+
+def finance_scenario_variance(spark: SparkSession, base_dir: str, scenario_a: int = 1,
+                              scenario_b: int = 2) -> DataFrame:
+    return finance.finance_scenario_variance(_wh(spark, base_dir).fact_finance, scenario_a, scenario_b)
+
+
+def sales_products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return sales.sales_products_bought_together(w.fact_internet_sales, w.dim_product)
+
+
+def customer_sales_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return customers.customer_sales_profile(w.dim_customer, w.fact_internet_sales, w.dim_product,
+                                            w.fact_survey_response)
+
+
+def quota_attainment_by_employee(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return quotas.quota_attainment_by_employee(w.fact_sales_quota, w.fact_internet_sales, w.fact_order_credit,
+                                               w.dim_employee)

@@ -72,6 +72,10 @@ SUITE = {
     "quota_drilldown_all": reports.quota_drilldown_all,
     "employee_hierarchy_paths": reports.employee_hierarchy_paths,
     "quota_rollup_by_manager_tree": reports.quota_rollup_by_manager_tree,
+    "finance_scenario_variance": reports.finance_scenario_variance,
+    "sales_products_bought_together": reports.sales_products_bought_together,
+    "customer_sales_profile": reports.customer_sales_profile,
+    "quota_attainment_by_employee": reports.quota_attainment_by_employee,
 }
 
 

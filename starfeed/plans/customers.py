@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starfeed.functions import bands as B
 from starfeed.functions import dates as D
 from starfeed.functions.numeric import approx_distinct
+from starfeed.operators.preagg import money_total, sum_by_key
 
 # Size of the distinct-count sketches for estimates that must stay within 2 %.
 SKETCH_LG_K = 17
@@ -130,3 +131,53 @@ SELECT CASE WHEN 2026 - year(d.BirthDate) < 16 THEN '<16'
 FROM fact_survey_response f JOIN dim_customer d ON f.CustomerKey = d.CustomerKey
 GROUP BY 1
 """
+
+
+def customer_sales_profile(dim_customer: DataFrame, fact_internet_sales: DataFrame, dim_product: DataFrame,
+                           fact_survey_response: DataFrame) -> DataFrame:
+    """One row per customer: orders, sales, first and last order, best category and surveyed interest.
+
+    Sales are summed per customer and product before the product join, so a
+    customer with very many lines costs one row for each product there.
+    """
+    totals = fact_internet_sales.groupBy("CustomerKey").agg(
+        F.count_distinct("SalesOrderNumber").alias("Orders"), money_total("SalesAmount").alias("TotalSalesAmount"),
+        F.to_date(F.min("OrderDate")).alias("FirstOrderDate"), F.to_date(F.max("OrderDate")).alias("LastOrderDate"))
+    per_product = sum_by_key(fact_internet_sales, ["CustomerKey", "ProductKey"], {"amount": F.sum("SalesAmount")})
+    categories = dim_product.select("ProductKey", F.col("EnglishProductCategoryName").alias("category"))
+    per_category = (per_product.join(categories.where("category IS NOT NULL"), "ProductKey")
+                    .groupBy("CustomerKey", "category").agg(F.sum("amount").alias("amount")))
+    best_first = F.struct(F.col("amount").isNull(), -F.col("amount"), F.col("category"))
+    bought = per_category.groupBy("CustomerKey").agg(F.min_by("category", best_first).alias("TopCategory"),
+                                                     F.collect_set("category").alias("bought"))
+    asked = fact_survey_response.groupBy("CustomerKey").agg(
+        F.collect_set("EnglishProductCategoryName").alias("asked"))
+    none = F.array().cast("array<string>")
+    both = F.array_intersect(F.coalesce("asked", none), F.coalesce("bought", none))
+    return (dim_customer.select("CustomerKey").join(totals, "CustomerKey", "left").join(bought, "CustomerKey", "left")
+            .join(asked, "CustomerKey", "left")
+            .select("CustomerKey", F.coalesce("Orders", F.lit(0)).cast("bigint").alias("Orders"), "TotalSalesAmount",
+                    "FirstOrderDate", "LastOrderDate", "TopCategory",
+                    F.size(F.coalesce("asked", none)).cast("bigint").alias("CategoriesAsked"),
+                    F.size(both).cast("bigint").alias("CategoriesAskedAndBought")))
+
+
+CUSTOMER_SALES_PROFILE_SQL = """
+WITH line AS (SELECT f.*, p.EnglishProductCategoryName AS category
+              FROM fact_internet_sales f LEFT JOIN dim_product p ON f.ProductKey = p.ProductKey),
+total AS (SELECT CustomerKey, COUNT(DISTINCT SalesOrderNumber) AS n, SUM(SalesAmount) AS amount,
+                 MIN(OrderDate) AS lo, MAX(OrderDate) AS hi FROM line GROUP BY 1),
+cat AS (SELECT CustomerKey, category, ROW_NUMBER() OVER (PARTITION BY CustomerKey
+               ORDER BY SUM(SalesAmount) DESC NULLS LAST, category) AS place
+        FROM line WHERE category IS NOT NULL GROUP BY 1, 2),
+asked AS (SELECT DISTINCT CustomerKey, EnglishProductCategoryName AS category FROM fact_survey_response
+          WHERE EnglishProductCategoryName IS NOT NULL),
+answer AS (SELECT a.CustomerKey, COUNT(*) AS n, COUNT(c.category) AS both_n FROM asked a
+           LEFT JOIN cat c ON c.CustomerKey = a.CustomerKey AND c.category = a.category GROUP BY 1)
+SELECT d.CustomerKey, COALESCE(t.n, 0) AS Orders, CAST(t.amount AS DECIMAL(29,4)) AS TotalSalesAmount,
+       CAST(t.lo AS DATE) AS FirstOrderDate, CAST(t.hi AS DATE) AS LastOrderDate, c.category AS TopCategory,
+       COALESCE(a.n, 0) AS CategoriesAsked, COALESCE(a.both_n, 0) AS CategoriesAskedAndBought
+FROM dim_customer d LEFT JOIN total t ON t.CustomerKey = d.CustomerKey
+LEFT JOIN cat c ON c.CustomerKey = d.CustomerKey AND c.place = 1
+LEFT JOIN answer a ON a.CustomerKey = d.CustomerKey
+"""

@@ -7,11 +7,11 @@ accounts carry no names in the extract, so those reports group by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfeed.functions import dates as D
-from starfeed.functions.numeric import ratio_half_up
+from starfeed.functions.numeric import percent_half_up, ratio_half_up
 from starfeed.operators.hierarchy import subtree_totals, tree_paths
 from starfeed.operators.preagg import money_total, sum_by_key
 from starfeed.operators.topk import top_n
@@ -257,3 +257,42 @@ FROM dim_organization o
 LEFT JOIN walk w ON w.OrganizationKey = o.OrganizationKey
 LEFT JOIN own ON own.OrganizationKey = o.OrganizationKey
 """
+
+
+def finance_scenario_variance(fact_finance: DataFrame, scenario_a: int = 1, scenario_b: int = 2,
+                              span=D.DEFAULT_SPAN) -> DataFrame:
+    """Ledger amounts of two scenarios side by side, per month, department group and account.
+
+    Both sums come from one pass over the ledger. ``Variance`` counts a missing
+    side as 0; ``VariancePct`` relates it to the size of scenario B.
+    """
+    if scenario_a == scenario_b:
+        raise ValueError("two different scenarios are needed")
+
+    def amount(scenario: int) -> Column:
+        return F.sum(F.when(F.col("ScenarioKey") == scenario, F.col("Amount"))).cast("decimal(29,4)")
+
+    both = (fact_finance.where(F.col("ScenarioKey").isin(scenario_a, scenario_b) & D.valid_key("DateKey", span))
+            .groupBy(D.key_year("DateKey").alias("CalendarYear"), D.key_month("DateKey").alias("MonthNumberOfYear"),
+                     "DepartmentGroupKey", "AccountKey")
+            .agg(amount(scenario_a).alias("AmountA"), amount(scenario_b).alias("AmountB")))
+    difference = F.coalesce("AmountA", F.lit(0)) - F.coalesce("AmountB", F.lit(0))
+    known = F.col("AmountA").isNotNull() | F.col("AmountB").isNotNull()
+    compared = both.withColumn("Variance", F.when(known, difference).cast("decimal(30,4)"))
+    return (compared.withColumn("VariancePct", percent_half_up(F.col("Variance"), F.abs("AmountB")))
+            .orderBy("CalendarYear", "MonthNumberOfYear", "DepartmentGroupKey", "AccountKey"))
+
+
+FINANCE_SCENARIO_VARIANCE_SQL = f"""
+WITH {D.CALENDAR_CTE_SQL},
+s AS (SELECT c.CalendarYear, c.MonthNumberOfYear, f.DepartmentGroupKey, f.AccountKey,
+             SUM(f.Amount) FILTER (f.ScenarioKey = 1) AS a, SUM(f.Amount) FILTER (f.ScenarioKey = 2) AS b
+      FROM fact_finance f JOIN cal c ON f.DateKey = c.DateKey WHERE f.ScenarioKey IN (1, 2) GROUP BY 1, 2, 3, 4),
+v AS (SELECT *, CASE WHEN a IS NOT NULL OR b IS NOT NULL THEN COALESCE(a, 0) - COALESCE(b, 0) END AS d FROM s),
+u AS (SELECT *, CAST(ABS(d) * 10000 AS HUGEINT) AS part, CAST(ABS(b) * 10000 AS HUGEINT) AS whole FROM v)
+SELECT CalendarYear, MonthNumberOfYear, DepartmentGroupKey, AccountKey, CAST(a AS DECIMAL(29,4)) AS AmountA,
+       CAST(b AS DECIMAL(29,4)) AS AmountB, CAST(d AS DECIMAL(30,4)) AS Variance,
+       CASE WHEN whole <> 0 THEN CAST(SIGN(d) * ((part * 20000 + whole) // (2 * whole)) AS DECIMAL(20,0))
+                                 * CAST(0.01 AS DECIMAL(3,2)) END AS VariancePct
+FROM u
+"""

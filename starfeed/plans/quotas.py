@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starfeed.functions import bands as B
 from starfeed.functions import dates as D
+from starfeed.functions.numeric import percent_half_up
 from starfeed.operators.hierarchy import subtree_totals, tree_paths
 from starfeed.operators.preagg import money_total, sum_by_key
 
@@ -272,3 +273,51 @@ WITH RECURSIVE walk(EmployeeKey, RootEmployeeKey, Depth, Path) AS (
 SELECT d.EmployeeKey, w.RootEmployeeKey, CAST(w.Depth AS INTEGER) AS Depth, w.Path
 FROM dim_employee d LEFT JOIN walk w ON w.EmployeeKey = d.EmployeeKey
 """
+
+
+def quota_attainment_by_employee(fact_sales_quota: DataFrame, fact_internet_sales: DataFrame,
+                                 fact_order_credit: DataFrame, dim_employee: DataFrame) -> DataFrame:
+    """Quota per employee and quarter against the sales credited to the employee and those of the territory.
+
+    Sales are summed per order and per territory before they meet employees. A
+    credit counts once, however often it is repeated.
+    """
+    period = ["CalendarYear", "CalendarQuarter"]
+    quarter = [D.key_year("OrderDateKey").alias("CalendarYear"),
+               D.quarter_of_month(D.key_month("OrderDateKey")).alias("CalendarQuarter")]
+    dated = fact_internet_sales.where(D.valid_key("OrderDateKey", None))
+    per_order = sum_by_key(dated, ["SalesOrderNumber", *quarter], {"amount": F.sum("SalesAmount")})
+    credited = (per_order.join(fact_order_credit.distinct(), "SalesOrderNumber")
+                .groupBy("EmployeeKey", *period).agg(money_total("amount").alias("credited")))
+    in_territory = sum_by_key(dated, ["SalesTerritoryKey", *quarter], {"territory": F.sum("SalesAmount")})
+    quotas = sum_by_key(fact_sales_quota, ["EmployeeKey", *period], {"quota": F.sum("SalesAmountQuota")})
+    joined = (quotas.join(dim_employee.select("EmployeeKey", "SalesTerritoryKey"), "EmployeeKey")
+              .join(credited, ["EmployeeKey", *period], "left")
+              .join(in_territory, ["SalesTerritoryKey", *period], "left"))
+    territory = F.when(F.col("SalesTerritoryKey").isNotNull(), F.coalesce("territory", F.lit(0)))
+    sums = joined.select("EmployeeKey", *period, F.col("quota").cast("decimal(29,4)").alias("TotalSalesQuota"),
+                         F.coalesce("credited", F.lit(0)).cast("decimal(29,4)").alias("CreditedSalesAmount"),
+                         territory.cast("decimal(29,4)").alias("TerritorySalesAmount"))
+    return (sums.withColumn("AttainmentPct", percent_half_up(F.col("CreditedSalesAmount"), F.col("TotalSalesQuota")))
+            .orderBy("EmployeeKey", *period))
+
+
+QUOTA_ATTAINMENT_BY_EMPLOYEE_SQL = """
+WITH line AS (SELECT SalesOrderNumber, SalesTerritoryKey, SalesAmount, OrderDateKey // 10000 AS y,
+                     ((OrderDateKey // 100) % 100 + 2) // 3 AS q
+              FROM fact_internet_sales WHERE TRY_STRPTIME(CAST(OrderDateKey AS VARCHAR), '%Y%m%d') IS NOT NULL),
+own AS (SELECT c.EmployeeKey, y, q, SUM(SalesAmount) AS s FROM line
+        JOIN (SELECT DISTINCT * FROM fact_order_credit) c ON c.SalesOrderNumber = line.SalesOrderNumber GROUP BY 1, 2, 3),
+area AS (SELECT SalesTerritoryKey, y, q, SUM(SalesAmount) AS s FROM line GROUP BY 1, 2, 3),
+quota AS (SELECT EmployeeKey, CalendarYear, CalendarQuarter, SUM(SalesAmountQuota) AS s FROM fact_sales_quota GROUP BY 1, 2, 3),
+r AS (SELECT k.*, COALESCE(own.s, 0) AS credit, CASE WHEN e.SalesTerritoryKey IS NOT NULL THEN COALESCE(area.s, 0) END AS near,
+             CAST(COALESCE(own.s, 0) * 10000 AS HUGEINT) AS part, CAST(k.s * 10000 AS HUGEINT) AS whole
+      FROM quota k JOIN dim_employee e ON e.EmployeeKey = k.EmployeeKey
+      LEFT JOIN own ON own.EmployeeKey = k.EmployeeKey AND own.y = k.CalendarYear AND own.q = k.CalendarQuarter
+      LEFT JOIN area ON area.SalesTerritoryKey = e.SalesTerritoryKey AND area.y = k.CalendarYear AND area.q = k.CalendarQuarter)
+SELECT EmployeeKey, CalendarYear, CalendarQuarter, CAST(s AS DECIMAL(29,4)) AS TotalSalesQuota,
+       CAST(credit AS DECIMAL(29,4)) AS CreditedSalesAmount, CAST(near AS DECIMAL(29,4)) AS TerritorySalesAmount,
+       CASE WHEN whole <> 0 THEN CAST(SIGN(part) * SIGN(whole) * ((ABS(part) * 20000 + ABS(whole)) // (2 * ABS(whole)))
+                                      AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2)) END AS AttainmentPct
+FROM r
+"""

@@ -245,3 +245,37 @@ JOIN dim_customer c ON f.CustomerKey = c.CustomerKey
 WHERE c.DateFirstPurchase BETWEEN DATE '2021-01-01' AND DATE '2025-12-31'
 GROUP BY 1, 2, 3, 4
 """
+
+
+def sales_products_bought_together(fact_internet_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Every pair of product names found in one order, with how much more often than chance it occurs.
+
+    An order becomes one row with its set of names, built map-side, so repeated
+    lines and a hot order cost little; the set is at most the product range.
+    """
+    names = dim_product.select("ProductKey", F.col("EnglishProductName").alias("name"))
+    baskets = (fact_internet_sales.select("SalesOrderNumber", "ProductKey").join(names, "ProductKey")
+               .groupBy("SalesOrderNumber").agg(F.array_sort(F.collect_set("name")).alias("names")))
+    orders = baskets.agg(F.count(F.lit(1))).scalar()
+    holding = baskets.select(F.explode("names").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    later = F.slice("names", F.col("at") + 2, F.size("names"))
+    pairs = (baskets.select("names", F.posexplode("names").alias("at", "ProductA"))
+             .select("ProductA", F.explode(later).alias("ProductB"))
+             .groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("OrdersTogether")))
+    counted = (pairs.join(holding.select(F.col("name").alias("ProductA"), F.col("n").alias("OrdersA")), "ProductA")
+               .join(holding.select(F.col("name").alias("ProductB"), F.col("n").alias("OrdersB")), "ProductB"))
+    by_chance = F.col("OrdersA").cast("double") * F.col("OrdersB")
+    return (counted.select("ProductA", "ProductB", "OrdersTogether", "OrdersA", "OrdersB",
+                           (F.col("OrdersTogether").cast("double") * orders / by_chance).alias("Lift"))
+            .orderBy(F.col("OrdersTogether").desc(), "ProductA", "ProductB"))
+
+
+SALES_PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT f.SalesOrderNumber AS o, p.EnglishProductName AS name
+              FROM fact_internet_sales f JOIN dim_product p ON f.ProductKey = p.ProductKey),
+n AS (SELECT name, COUNT(*) AS orders FROM held GROUP BY 1)
+SELECT a.name AS ProductA, b.name AS ProductB, COUNT(*) AS OrdersTogether, na.orders AS OrdersA, nb.orders AS OrdersB,
+       COUNT(*)::DOUBLE * (SELECT COUNT(DISTINCT o) FROM held) / (na.orders::DOUBLE * nb.orders) AS Lift
+FROM held a JOIN held b ON a.o = b.o AND a.name < b.name
+JOIN n na ON na.name = a.name JOIN n nb ON nb.name = b.name GROUP BY 1, 2, 4, 5
+"""

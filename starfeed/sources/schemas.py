@@ -51,6 +51,7 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "fact_sales_quota": _schema(
         "SalesQuotaKey bigint, EmployeeKey bigint, DateKey int, CalendarYear int, CalendarQuarter int, "
         "SalesAmountQuota decimal(19,4)"),
+    "fact_order_credit": _schema("SalesOrderNumber string, EmployeeKey bigint"),
     "dim_product": _schema(
         "ProductKey bigint, ProductAlternateKey string, EnglishProductName string, Color string, "
         "EnglishProductCategoryName string, StandardCost decimal(19,4), ListPrice decimal(19,4), "

@@ -13,7 +13,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["fact_internet_sales", "fact_product_inventory", "fact_finance", "fact_call_center",
-          "fact_survey_response", "fact_sales_quota", "dim_product", "dim_customer", "dim_employee",
+          "fact_survey_response", "fact_sales_quota", "fact_order_credit", "dim_product", "dim_customer", "dim_employee",
           "dim_sales_territory", "dim_organization", "post_payloads"]
 
 

@@ -55,6 +55,10 @@ CASES = [
     (R.calendar_preview, calendar.CALENDAR_BUILD_SQL),
     (R.sales_by_customer_cohort, sales.SALES_BY_CUSTOMER_COHORT_SQL),
     (R.inventory_stockout_days, inventory.INVENTORY_STOCKOUT_DAYS_SQL),
+    (R.finance_scenario_variance, finance.FINANCE_SCENARIO_VARIANCE_SQL),
+    (R.sales_products_bought_together, sales.SALES_PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (R.customer_sales_profile, customers.CUSTOMER_SALES_PROFILE_SQL),
+    (R.quota_attainment_by_employee, quotas.QUOTA_ATTAINMENT_BY_EMPLOYEE_SQL),
 ]
 
 
