@@ -185,3 +185,16 @@ def ingest_fetch_land(spark: SparkSession, base_dir: str, location: str | None =
     ids = landed.select("payload_id").union(landed_payloads(spark, target).select("payload_id"))
     last_id = ids.agg(F.coalesce(F.max("payload_id"), F.lit(0)).alias("m")).first()["m"]
     return land_payloads(fetch_payloads(poll_urls(landed, int(last_id)), timeout), target)
+
+
+def store_reconcile(spark: SparkSession, location: str) -> DataFrame:
+    """Check day by day that the posts table and the run log kept under ``location`` agree."""
+    store = PostsStore(spark, location)
+    return posts.store_reconcile(store.posts(), store.audit_log())
+
+
+def ingest_store_reconcile(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Apply every landed payload to the tables under ``location``, then check that these agree."""
+    root = location or new_work_folder(spark, "posts-changed")
+    ingest_posts_run(spark, base_dir, root)
+    return store_reconcile(spark, root)

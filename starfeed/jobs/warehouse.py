@@ -1,15 +1,19 @@
-"""Warehouse jobs that write tables: the calendar and the whole report suite."""
+"""Warehouse jobs that write tables: the calendar, the whole report suite and clean fact tables."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starfeed.jobs import reports
+from starfeed.plans import clean
 from starfeed.plans.calendar import CALENDAR_COLUMNS
 from starfeed.session import new_work_folder
+from starfeed.sources.schemas import WAREHOUSE_SCHEMAS
+from starfeed.sources.warehouse import Warehouse, table_path
 
 
 def calendar_build(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
@@ -101,3 +105,35 @@ def warehouse_reports_run(spark: SparkSession, base_dir: str, location: str | No
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         written = list(pool.map(run, SUITE.items()))
     return spark.createDataFrame(written, "report string, location string, rows bigint")
+
+
+def warehouse_clean_load(spark: SparkSession, base_dir: str, location: str | None = None,
+                         parallelism: int = 4) -> DataFrame:
+    """Write clean copies of all fact tables, with faulty rows in quarantine, and account for every row.
+
+    ``location`` gets ``<fact>.parquet`` with the columns of the extract and
+    ``quarantine/<fact>.parquet`` with ``faults`` besides; it must not hold them
+    yet. Returns one row per fact: table_name, rows_read, copies_removed,
+    rows_quarantined, rows_loaded.
+    """
+    root = location or new_work_folder(spark, "clean")
+    warehouse = Warehouse(spark, base_dir)
+    # Stored, so that Spark knows how small the list is when it plans the joins.
+    orphans = new_work_folder(spark, "unknown-references")
+    clean.unknown_references({name: warehouse[name] for name in WAREHOUSE_SCHEMAS}).write.parquet(orphans)
+    unknown = spark.read.schema("table_name string, column_name string, key bigint").parquet(orphans)
+
+    def load(table: str) -> tuple:
+        fact = warehouse[table]
+        rows = clean.checked_rows(table, fact, unknown).persist(StorageLevel.DISK_ONLY)
+        good = F.size("faults") == 0
+        read, kept, loaded = rows.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count(F.lit(1)), F.count_if(good)).first()
+        rows.where(good).select(*fact.columns).write.parquet(table_path(root, table))
+        rows.where(~good).drop("_rows").write.parquet(table_path(f"{root}/quarantine", table))
+        rows.unpersist()
+        return table, read, read - kept, kept - loaded, loaded
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(load, clean.CLEANED_FACTS))
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, copies_removed bigint, "
+                                         "rows_quarantined bigint, rows_loaded bigint")

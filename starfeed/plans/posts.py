@@ -170,3 +170,25 @@ def posts_edit_activity(payloads: DataFrame) -> DataFrame:
                  F.count_if(F.col("action") == "update").alias("edited"),
                  F.countDistinct("id").alias("posts_touched"))
             .orderBy("user_id", "month"))
+
+
+def store_reconcile(posts: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Per UTC date, what the run log says was inserted and updated against what the posts table holds.
+
+    A post keeps only its last update time, so a date may hold fewer updated
+    posts than its runs report, never more.
+    """
+    names = ["records_inserted", "posts_ingested", "records_updated", "posts_last_updated"]
+
+    def counted(df: DataFrame, at: str, **values) -> DataFrame:
+        cells = [F.coalesce(values.get(n, F.lit(0)), F.lit(0)).cast("bigint").alias(n) for n in names]
+        return df.where(F.col(at).isNotNull()).select(utc_date(F.col(at)).alias("run_date"), *cells)
+
+    rows = (counted(audit_log, "run_at", records_inserted=F.col("records_inserted"),
+                    records_updated=F.col("records_updated"))
+            .unionByName(counted(posts, "ingested_at", posts_ingested=F.lit(1)))
+            .unionByName(counted(posts, "updated_at", posts_last_updated=F.lit(1))))
+    agrees = ((F.col("posts_ingested") == F.col("records_inserted"))
+              & (F.col("posts_last_updated") <= F.col("records_updated")))
+    return (rows.groupBy("run_date").agg(*[F.sum(n).alias(n) for n in names])
+            .withColumn("consistent", agrees).orderBy("run_date"))

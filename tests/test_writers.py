@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir
 from starfeed.jobs import feed as FJ
 from starfeed.jobs import reports as R
 from starfeed.jobs import warehouse as W
-from starfeed.plans import feed
+from starfeed.plans import clean, feed
+from starfeed.plans.integrity import DIMENSION_KEYS
+from starfeed.plans.posts import store_reconcile
 
 
 def rows(df):
@@ -41,3 +45,34 @@ def test_quarantine_holds_the_bad_elements(spark, tmp_path):
     stored = FJ.ingest_validate(spark, base, quarantine=target)
     assert rows(stored) == rows(feed.ingest_validate(FJ._payloads(spark, base)))
     assert stored.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clean_load_accounts_for_every_row(spark, tmp_path, folder):
+    base, target = data_dir(folder), str(tmp_path / "clean")
+    assert_same_rows(W.warehouse_clean_load(spark, base, location=target), base, clean.WAREHOUSE_CLEAN_LOAD_SQL)
+    faulty = spark.read.parquet(f"{target}/quarantine/fact_internet_sales.parquet")
+    assert faulty.where("size(faults) = 0").isEmpty()
+
+
+def test_clean_tables_stay_as_they_are_when_loaded_again(spark, tmp_path):
+    base, first = data_dir("odd"), tmp_path / "clean"
+    loaded = {r["table_name"]: r["rows_loaded"] for r in W.warehouse_clean_load(spark, base, str(first)).collect()}
+    for dim in DIMENSION_KEYS:
+        os.symlink(os.path.join(base, f"{dim}.parquet"), first / f"{dim}.parquet")
+    for r in W.warehouse_clean_load(spark, str(first), str(tmp_path / "again")).collect():
+        assert (r["rows_read"], r["copies_removed"], r["rows_quarantined"]) == (loaded[r["table_name"]], 0, 0)
+
+
+def test_stored_posts_and_run_log_agree(spark, tmp_path):
+    base, location = data_dir("sf0.01"), str(tmp_path / "store")
+    found = FJ.ingest_store_reconcile(spark, base, location).collect()
+    assert found and all(r["consistent"] for r in found)
+    assert sum(r["posts_ingested"] for r in found) == FJ.ingest_posts_run(spark, base, location).count()
+    assert FJ.store_reconcile(spark, location).collect() == found
+
+
+def test_a_lost_post_shows_up_in_the_reconciliation(spark):
+    log = spark.sql("SELECT timestamp'2024-05-01 10:00:00' run_at, 2L records_inserted, 0L records_updated")
+    posts = spark.sql("SELECT timestamp'2024-05-01 10:00:00' ingested_at, cast(null as timestamp) updated_at")
+    assert [tuple(r)[1:] for r in store_reconcile(posts, log).collect()] == [(2, 1, 0, 0, False)]
