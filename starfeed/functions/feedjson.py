@@ -69,36 +69,12 @@ def field(e: Column, name: str) -> Column:
     return F.try_variant_get(e, f"$.{name}", "variant")
 
 
-def _strict_key(value: Column) -> Column:
+def is_key(value: Column) -> Column:
     """True when a field value is a JSON integer from 1 to MAX_KEY."""
     n = F.try_variant_get(value, "$", "bigint")
     return (kind(value) == "BIGINT") & n.between(1, MAX_KEY)
 
 
-def record_is_valid(e: Column) -> Column:
-    """True when the element is an object with integer id and userId in range and string title and body.
-
-    Needs no original text: a value outside 64-bit range is rejected either way.
-    """
-    checks = [is_object(e)]
-    for name, want in POST_FIELDS:
-        value = field(e, name)
-        if want == "integer":
-            checks.append(F.coalesce(_strict_key(value), F.lit(False)))
-        else:
-            checks.append(F.coalesce(kind(value) == "STRING", F.lit(False)))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
-
-
-def id_key(e: Column) -> Column:
-    """Canonical text of the element's id when it is a JSON integer within 64 bits, else null."""
-    value = field(e, "id")
-    return F.when(kind(value) == "BIGINT", F.to_json(value))
-
-
 def record_errors(e: Column, raw: Column) -> Column:
     """Every broken rule of one element except duplicates, sorted; empty when the element is valid."""
     obj = is_object(e)
@@ -145,11 +121,3 @@ def record_text(e: Column, raw: Column) -> Column:
     return (F.when(e.isNull() | (t == "VOID"), F.lit("null"))
             .when(t == "STRING", F.to_json(e))
             .otherwise(raw))
-
-
-def typed_record(e: Column) -> list[Column]:
-    """id, user_id, title and body of a valid element, typed for the posts table."""
-    return [F.variant_get(e, "$.id", "int").alias("id"),
-            F.variant_get(e, "$.userId", "int").alias("user_id"),
-            F.variant_get(e, "$.title", "string").alias("title"),
-            F.variant_get(e, "$.body", "string").alias("body")]

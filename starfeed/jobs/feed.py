@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfeed.functions.feedspec import TAGGED_TITLES, FeedSpec
 from starfeed.operators import replay
 from starfeed.plans import feed, posts
 from starfeed.session import new_work_folder
@@ -33,15 +34,15 @@ def apply_payloads(store: PostsStore, payloads: DataFrame, batch_id: int = 0, da
     batch changes nothing. Bad runs are logged as failed and change nothing.
     """
     strict = store.mode == "changed"
-    classified = (feed.classify_payloads(payloads)
+    classified = (feed.classify_payloads(payloads, store.spec)
                   .join(store.applied_payloads(), "payload_id", "left_anti")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        records = posts.good_records(classified, strict=strict)
+        records = posts.good_records(classified, strict=strict, spec=store.spec)
         cached = None
         if strict:
             result = replay.change_detecting_upsert(store.table(records), records.drop("source_url", "pos"), cache=True,
-                                                    runs_at_most=classified.count())
+                                                    runs_at_most=classified.count(), spec=store.spec)
             table, counts, cached = result.table, result.counts, result
         else:
             table, counts = replay.overwriting_upsert(store.table(records), records.drop("source_url"), stamp)
@@ -198,3 +199,16 @@ def ingest_store_reconcile(spark: SparkSession, base_dir: str, location: str | N
     root = location or new_work_folder(spark, "posts-changed")
     ingest_posts_run(spark, base_dir, root)
     return store_reconcile(spark, root)
+
+
+def ingest_feed_run(spark: SparkSession, base_dir: str, location: str | None = None,
+                    spec: FeedSpec = TAGGED_TITLES) -> DataFrame:
+    """Replay every landed payload of a feed described by ``spec``; returns its keyed table.
+
+    The table and its audit log are kept under ``location``. A run with a
+    record that breaks ``spec``, or with a key twice, is logged as failed and
+    changes nothing.
+    """
+    store = PostsStore(spark, location or new_work_folder(spark, "feed"), spec=spec).create_if_missing()
+    apply_payloads(store, _payloads(spark, base_dir), task_id="ingest_feed")
+    return store.posts()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starfeed.functions import feedjson as J
 from starfeed.functions.dates import utc_date
+from starfeed.functions.feedspec import POSTS, FeedSpec
 from starfeed.functions.numeric import approx_distinct
 
 PAYLOAD_COLUMNS = ["payload_id", "source_url", "fetched_at", "http_status", "content_type", "payload", "error"]
@@ -23,11 +24,11 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
-def classify_payloads(payloads: DataFrame) -> DataFrame:
+def classify_payloads(payloads: DataFrame, spec: FeedSpec = POSTS) -> DataFrame:
     """Distinct payloads with their decoded array and run-level verdicts.
 
     Adds ``arr`` (``array<variant>`` or null), ``payload_error``, ``n_records``,
-    ``records_ok`` (every element is a valid post), ``ids_unique`` and the
+    ``records_ok`` (every element is a valid record of ``spec``), ``ids_unique`` and the
     verdicts ``run_good`` (valid and no id twice) and ``run_good_overwrite``
     (valid; a repeated id is allowed), plus ``run_error`` for failed runs.
     """
@@ -37,8 +38,8 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         *PAYLOAD_COLUMNS, J.as_array(F.col("doc")).alias("arr"),
         J.payload_error(F.col("http_status"), F.col("payload"), F.col("doc"), J.as_array(F.col("doc")))
         .alias("payload_error"))
-    records_ok = F.forall("arr", J.record_is_valid)
-    keys = F.transform("arr", J.id_key)
+    records_ok = F.forall("arr", spec.is_valid)
+    keys = F.transform("arr", spec.key_text)
     ids_unique = F.size(F.array_distinct(keys)) == F.size("arr")
     checked = staged.select(
         "*", F.when(F.col("payload_error").isNull(), F.size("arr")).cast("int").alias("n_records"),
@@ -50,7 +51,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     error = (F.when(F.col("payload_error").isNotNull(), F.concat_ws(
         ": ", F.col("payload_error"),
         F.coalesce(F.col("error"), F.concat(F.lit("HTTP "), F.col("http_status").cast("string")))))
-        .when(~F.col("records_ok"), F.lit("invalid_record: an element breaks the post schema"))
+        .when(~F.col("records_ok"), F.lit("invalid_record: an element breaks the record schema"))
         .when(~F.col("ids_unique"), F.lit("duplicate_id: an id occurs twice in the payload")))
     return checked.select("*", good.alias("run_good"), good_overwrite.alias("run_good_overwrite"),
                           error.alias("run_error"))
@@ -137,7 +138,7 @@ def valid_records(payloads: DataFrame) -> DataFrame:
     """Valid elements as typed rows (userId renamed user_id, other keys dropped, text as decoded)."""
     checked = _checked_elements(payloads)
     return (checked.where((F.size("rule_errors") == 0) & ~F.col("duplicate"))
-            .select("payload_id", "pos", "fetched_at", *J.typed_record(F.col("e"))))
+            .select("payload_id", "pos", "fetched_at", *POSTS.typed(F.col("e"))))
 
 
 def ingest_project(payloads: DataFrame) -> DataFrame:

@@ -13,23 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfeed.functions import feedjson as J
 from starfeed.functions.dates import utc_date
+from starfeed.functions.feedspec import POSTS, FeedSpec
 from starfeed.operators import replay
 from starfeed.operators.hotkeys import DEFAULT_MAX_ROWS, next_chunk_head, with_chunks
 from starfeed.operators.sequence import number_rows
 from starfeed.plans.feed import classify_payloads
 
 
-def good_records(classified: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed records of good runs: ``run_payload_id, run_ts, source_url, pos, id, user_id, title, body``."""
+def good_records(classified: DataFrame, strict: bool = True, spec: FeedSpec = POSTS) -> DataFrame:
+    """Typed records of good runs: ``run_payload_id, run_ts, source_url, pos`` and the columns of ``spec``."""
     verdict = "run_good" if strict else "run_good_overwrite"
     # Exploding null yields nothing, so bad runs drop here without a filter on the
     # verdict (a filter would be pushed below the projection and decode again).
     exploded = classified.select(F.col("payload_id").alias("run_payload_id"), F.col("fetched_at").alias("run_ts"),
                                  "source_url", F.posexplode(F.when(F.col(verdict), F.col("arr"))).alias("pos", "e"))
     return exploded.select("run_payload_id", "run_ts", "source_url", F.col("pos").cast("int").alias("pos"),
-                           *J.typed_record(F.col("e")))
+                           *spec.typed(F.col("e")))
 
 
 def run_rows(classified: DataFrame, counts: DataFrame, strict: bool = True) -> DataFrame:
