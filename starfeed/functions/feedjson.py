@@ -1,6 +1,6 @@
 """JSON checks of landed feed payloads, as Variant expressions evaluated inside each row.
 
-A payload is decoded once with ``try_parse_json`` (null for broken text or an
+A payload is decoded once into a Variant (null for broken text or an
 object holding a key twice). The top-level shape, each element's kind and
 each field's JSON type are read from the Variant, so a string ``"7"``, a
 decimal ``7.0`` and a boolean never pass as integers. The Variant stores an
@@ -21,6 +21,9 @@ POST_FIELDS = [("id", "integer"), ("userId", "integer"), ("title", "string"), ("
 # Largest id and userId the posts table can hold (a 32-bit signed integer).
 MAX_KEY = 2147483647
 
+# Plain JSON only, with strings of any length.
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 _END = "end of payload"
 _NUMBER = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 _INT_TEXT = r"^-?[0-9]+$"
@@ -33,7 +36,7 @@ def parse(payload: Column) -> Column:
     the payload is put into an array before a marker: only if it is one whole
     value does the marker come second.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')), "variant", _OPTIONS)
     whole = F.try_variant_get(pair, "$[1]", "string") == _END
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
@@ -45,7 +48,7 @@ def as_array(doc: Column) -> Column:
 
 def raw_elements(payload: Column) -> Column:
     """The top-level elements as JSON text (numbers keep their written form)."""
-    return F.from_json(payload, "array<string>")
+    return F.from_json(payload, "array<string>", _OPTIONS)
 
 
 def payload_error(http_status: Column, payload: Column, doc: Column, arr: Column) -> Column:

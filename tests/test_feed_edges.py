@@ -6,7 +6,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from starfeed.functions import feedjson as J
 from starfeed.jobs import feed as FJ
 from starfeed.plans import feed
 from starfeed.sources.fetch import fetch_payloads, land_payloads, landed_payloads
@@ -86,3 +88,14 @@ def test_commit_leaves_untouched_buckets_as_they_are(spark, tmp_path, mode):
     kept = before & set(store.table().inputFiles())
     assert kept and all("bucket=0/" in file for file in kept)
     assert [folder.rsplit("=")[1] for folder in store.superseded()] == ["8191"]
+
+
+def test_very_long_text_is_no_broken_json(spark):
+    row = spark.range(1).select(F.concat(F.lit('[{"id": 1, "title": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}]'))
+                                .alias("payload"))
+    assert row.select(F.size(J.as_array(J.parse(F.col("payload"))))).first()[0] == 1
+
+
+def test_only_plain_json_is_accepted(spark):
+    rows = spark.createDataFrame([("['a']",), ("[NaN]",), ("{a: 1}",), ("[01]",)], "payload string")
+    assert rows.where(J.parse(F.col("payload")).isNotNull()).isEmpty()
