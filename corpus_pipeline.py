@@ -24,8 +24,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without much benchmark text."""
-    return without_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Documents without benchmark text; ``n_chars`` follows where passages were cut out."""
+    left, length = without_contaminated(docs, read_corpus(spark, sf_dir, "benchmark")), F.char_length("text").cast("long")
+    return left.withColumn("n_chars", F.when(F.col("n_chars") > length, length).otherwise(F.col("n_chars")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ ends here and occurs in some item.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -23,6 +24,7 @@ MAX_AUTOMATON_WORDS = 1_000_000
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                  for b in range(256))
+_CLOSING = re.compile(rb"\S*[^\S\n]*")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -30,6 +32,18 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().translate(_LETTERS).split() if text else []
 
 
+def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
+    """``text`` without these ranges of its words, the punctuation that closes them and the blanks after it."""
+    raw = text.encode()
+    words = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_LETTERS))]
+    parts, done = [], 0
+    for start, end in ranges:
+        parts.append(raw[done:words[start][0]])
+        following = words[end][0] if end < len(words) else len(raw)
+        done = _CLOSING.match(raw, words[end - 1][1], following).end()
+    return b"".join([*parts, raw[done:]]).decode()
+
+
 class PassageAutomaton:
     """Suffix automaton over the words of several items, told to report windows of ``window`` words.
 
@@ -131,6 +145,12 @@ class PassageAutomaton:
             start = hit.find(1, end)
         return ranges, {name for at, size in seen for name in self.windows[at][size]}
 
+    def cut(self, text: str) -> str:
+        """``text`` without the windows in it, nor those that form where a cut joins its two sides."""
+        while ranges := self.search(words_of(text))[0]:
+            text = without_ranges(text, ranges)
+        return text
+
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
@@ -176,6 +196,21 @@ def _searcher(automaton):
     return search.asNondeterministic()
 
 
+def _cutter(automaton):
+    """A column function that cuts one automaton's windows out of texts; null stays null."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else automaton.value.cut(t) for t in texts], dtype=object)
+
+    return cut.asNondeterministic()
+
+
+def _automata(items: DataFrame, max_words: int) -> list:
+    """One broadcast automaton for each block of items."""
+    context = items.sparkSession.sparkContext
+    return [context.broadcast(PassageAutomaton(block)) for block in _item_blocks(items, max_words)]
+
+
 def find_passages(docs: DataFrame, items: DataFrame, max_words: int = MAX_AUTOMATON_WORDS) -> DataFrame:
     """``docs`` with ``passages``: (n_words, ranges, items) of the benchmark windows in its text.
 
@@ -184,11 +219,14 @@ def find_passages(docs: DataFrame, items: DataFrame, max_words: int = MAX_AUTOMA
     words; an item without words or id is never named. Each block of items
     takes one pass over the texts, so memory stays bounded for any benchmark.
     """
+    return _with_passages(docs, _automata(items, max_words))
+
+
+def _with_passages(docs: DataFrame, automata: list) -> DataFrame:
     found = docs.withColumn("passages", F.lit(None).cast(PASSAGES))
-    for number, block in enumerate(_item_blocks(items, max_words)):
+    for number, automaton in enumerate(automata):
         if number:
             found = store(found, "passages")
-        automaton = docs.sparkSession.sparkContext.broadcast(PassageAutomaton(block))
         found = found.withColumn("passages", _searcher(automaton)("text", "passages"))
     return found
 
@@ -202,11 +240,34 @@ def is_contaminated(n_hit: Column, n_words: Column, one_in: int = ONE_WORD_IN) -
     return (n_hit > 0) & (n_hit * one_in >= n_words)
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that benchmark passages cover beyond the limit; the others stay unchanged."""
+def _cut_by_all(texts: DataFrame, automata: list) -> DataFrame:
+    """``texts`` with no automaton's windows left in ``text``.
+
+    A cut may join words to a window of an automaton that has had its turn, so
+    with several automata the turns go on until none of them cuts anything.
+    """
+    while True:
+        texts = texts.withColumn("_before", F.char_length("text"))
+        for automaton in automata:
+            texts = store(texts.withColumn("text", _cutter(automaton)("text")), "cut")
+        if len(automata) == 1 or texts.where("char_length(text) < _before").isEmpty():
+            return texts.drop("_before")
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, max_words: int = MAX_AUTOMATON_WORDS) -> DataFrame:
+    """``docs`` without benchmark passages.
+
+    A document that passages cover beyond the limit goes as a whole. From the
+    others the passages are cut out; documents without any stay unchanged.
+    """
+    automata = _automata(items, max_words)
     whole = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    marked = find_passages(whole, items).withColumn("_hit", hit_words())
-    return marked.where(~is_contaminated(F.col("_hit"), F.col("passages.n_words"))).select("_row.*")
+    marked = _with_passages(whole, automata).withColumn("_hit", hit_words())
+    kept = store(marked.where(~is_contaminated(F.col("_hit"), F.col("passages.n_words")))
+                 .select("_row", F.when(F.col("_hit") > 0, F.col("text")).alias("text")), "below-limit")
+    cut = _cut_by_all(kept.where("text IS NOT NULL"), automata)
+    return (kept.where("text IS NULL").select("_row.*")
+            .unionByName(cut.select(F.col("_row").withField("text", F.col("text")).alias("_row")).select("_row.*")))
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

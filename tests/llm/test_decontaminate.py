@@ -64,6 +64,19 @@ def test_documents_over_the_limit_go(spark, with_clashing_columns):
     assert without_contaminated(docs.limit(0), items).count() == 0
 
 
+@pytest.mark.parametrize("max_words", [1_000_000, 13])
+def test_passages_below_the_limit_are_cut_out(spark, max_words):
+    first, second = ([f"{c}{i}" for i in range(13)] for c in "vw")
+    before, after = "É x, " * 200, "\n\n\"Y\" ü. " * 200
+    nested = " ".join(first[:6] + second + first[6:])
+    docs = [(1, f"{before}{' '.join(first).upper()}!{after}"), (2, f"{before}{nested}. {after}"), (3, before + after),
+            (4, f"{before * 2}{' '.join(second)}."), (5, " ".join(first[:12]))]
+    items = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "item_id long, text string")
+    left = without_contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items, max_words)
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {
+        1: before + after, 2: before + after, 3: before + after, 4: before * 2, 5: docs[4][1]}
+
+
 def test_report_names_items_as_sorted_strings(spark, tmp_path):
     spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(10, "a"), (9, "b"), (None, "a b")], "item_id long, text string").write.parquet(
