@@ -41,3 +41,25 @@ def test_colliding_values_get_different_surrogates(spark, monkeypatch):
 def test_parts_of_a_name_are_entities_of_their_own():
     assert [e[2:] for e in entities("Frau Eva Müller und Herr Müller")] == [
         ("given_f", "eva"), ("family", "müller"), ("family", "müller")]
+
+
+def test_all_words_of_a_name_go_and_later_mentions_follow(spark):
+    rows = [(1, "Mrs Anna Smith came. Smith's dog and ANNA slept, the smith did not."), (2, "Mr Juan García López"), (3, "Dr Anna"),
+            (4, "Herr Dr. J. van Beek-Olsen, Mr Smith Mrs Olsen"), (5, "Mr Иванов mail@иванов.org ivan@mail.org")]
+    got = {r["doc_id"]: r["text"] for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), KEY).collect()}
+    first = re.fullmatch(r"Mrs (\w+lia) (\w+) came\. (\w+)'s dog and (\w+) slept, the smith did not\.", got[1])
+    assert first and first[2] == first[3] != "Smith" and first[4] == first[1].upper() != "ANNA"
+    assert re.fullmatch(r"Mr \w+ \w+ \w+", got[2]) and not set(got[2].split()) & {"Juan", "García", "López"}
+    assert got[3] == "Dr " + first[1]
+    fourth = re.fullmatch(r"Herr Dr\. J\. van (\w+)-(\w+), Mr (\w+) Mrs (\w+)", got[4])
+    assert fourth and fourth[2] == fourth[4] != "Olsen" and fourth[1] != "Beek" and fourth[3] == first[2]
+    assert "Иванов" not in got[5] and "ivan@" not in got[5]
+
+
+def test_national_phone_numbers_are_found_and_dates_are_not():
+    for number in ("(017) 555-7713", "017-555-7713", "1-017-555-7713", "+1 (017) 555-7713"):
+        assert [e[2:] for e in entities(f"Call {number}.")] == [("phone", "10175557713")], number
+    for number in ("020 7946 0958", "030/1234567", "(0171) 123 45 67", "01 23 45 67 89", "01.23.45.67.89"):
+        assert [(e[:3]) for e in entities(f"Tel. {number}, 3 times")] == [(5, 5 + len(number), "phone")], number
+    for text in ("01.02.2024 12:30", "2024-01-15 10:30", "0.123456789", "1,000,000 of 2000", "12 345 678", "v1.2.3-017-555-7713"):
+        assert entities(text) == [], text
