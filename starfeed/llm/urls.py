@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfeed.llm.tables import BlockedBloom, read_corpus
+from starfeed.llm.tables import BlockedBloom, read_corpus, store
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: (host and path prefix, verdict)
 PAGE_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
               ("net/es/", "block"), ("net/fr/", "block"))
-#: Words in a host name that put a crawled URL on the list of blocked URLs.
-SPAM_HOST_WORDS = ("casino", "bets", "pills", "poker", "viagra", "porn")
+#: Words of spam, in host names and in the text of pages.
+SPAM_WORDS = ("casino", "bets", "pills", "poker", "viagra", "porn")
+#: A page is spam if it has so many spam words, and at least one among so many words.
+LEAST_SPAM_WORDS, ONE_SPAM_WORD_IN = 3, 50
 
 
 def host_of(url: Column) -> Column:
@@ -68,15 +70,35 @@ def on_list(pages: DataFrame, listed: DataFrame) -> DataFrame:
     return exact.drop("_listed", "_url", "_possible").unionByName(clear.drop("_url", "_possible"))
 
 
+def has_spam_host(url: Column) -> Column:
+    """Whether a spam word stands in the host as a whole part between dots and hyphens."""
+    return host_of(url).rlike(f"(^|[.@-])({'|'.join(SPAM_WORDS)})([.:-]|$)")
+
+
+def is_spam(html: Column) -> Column:
+    """Whether the text that a page shows is dense with spam words; false for null."""
+    word = F.lit(f"(?i)\\b({'|'.join(SPAM_WORDS)})\\b")
+    shown = F.regexp_replace(html, "(?is)<(script|style)\\b.*?</\\1\\s*>|<!--.*?-->|<[^>]*>", " ")
+    n = F.regexp_count(shown, word)
+    dense = (n >= LEAST_SPAM_WORDS) & (n * ONE_SPAM_WORD_IN >= F.regexp_count(shown, F.lit("\\S+")))
+    # Few pages hold the words at all; only these are stripped of their tags.
+    return F.coalesce(F.when(F.regexp_count(html, word) >= LEAST_SPAM_WORDS, dense), F.lit(False))
+
+
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every crawled page: by the longest fitting rule, else by the list of blocked URLs.
 
-    The list holds each crawled URL whose host has a spam word, so the same
-    page is also found under another scheme or with tracking parameters.
-    Columns: page_id, host, path, rule, verdict, listed.
+    The list holds the URL of each crawled page that is spam by its text or its
+    host. A page that was spam in one crawl is so blocked in all, also under
+    another scheme or with tracking parameters. Without a column ``html``, hosts
+    alone make the list. Columns: page_id, host, path, rule, verdict, listed.
     """
-    pages = read_corpus(spark, base_dir, "pages").select("page_id", "url")
-    blocked = pages.where(host_of(F.col("url")).rlike("|".join(SPAM_HOST_WORDS))).select("url")
+    crawled = read_corpus(spark, base_dir, "pages")
+    spam = has_spam_host(F.col("url"))
+    if "html" in crawled.columns:
+        spam = spam | is_spam(F.col("html"))
+    blocked = store(crawled.where(spam).select("url"), "blocked-urls")
+    pages = crawled.select("page_id", "url")
     judged = (on_list(pages, blocked).withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
               .withColumn("rule", rule_of(F.col("host"), F.col("path"), PAGE_RULES)))
     by_rule = F.create_map(*[F.lit(x) for rule in PAGE_RULES for x in rule])

@@ -56,6 +56,20 @@ def verdicts(spark, tmp_path_factory):
     return {cases[r["page_id"]][0]: tuple(r)[1:5] for r in page_verdicts(spark, str(folder)).collect()}
 
 
+def test_spam_in_one_copy_blocks_every_form_of_its_url(spark, tmp_path):
+    """The pages are made up for the test."""
+    spam = "<p>Best <b>casino</b>, best POKER, cheap pills!</p>"
+    hidden = "<script>casino poker pills</script><!-- casino poker pills --><a href='/casino/poker/pills'>News</a>"
+    pages = [("http://shop.org/a?utm_source=x", spam, True), ("https://www.shop.org/a/", "<p>Shoes</p>", True),
+             ("http://shop.org/b", "<p>Shoes</p>", False), ("http://shop.org/c", hidden, False), ("http://shop.org/d", None, False),
+             ("http://shop.org/e", spam + "word " * 200, False), ("http://oilspills.org/", "", False),
+             ("http://alphabets.org/", "", False), ("http://cheap-pills.org:8080/", "", True), (None, spam, False)]
+    rows = [(i, url, html) for i, (url, html, _) in enumerate(pages)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: (r["listed"], r["verdict"]) for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {i: (listed, "block" if listed else "allow") for i, (_, _, listed) in enumerate(pages)}
+
+
 def test_list_matches_other_forms_of_a_url_and_keeps_columns(spark):
     listed = spark.createDataFrame([("http://www.bad.org/a/?b=1&utm_source=x",), (None,), ("http://www.bad.org/a?b=1",)], "url string")
     urls = ["https://bad.org/a?b=1#top", "https://bad.org/a", "https://bad.org/a/?ref=q&b=1", None, "https://bad.org/a?b=1#top"]
