@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_dir, duckdb_rows
+from helpers import data_dir, duckdb_rows
 from starfeed.jobs import reports as R
 
 

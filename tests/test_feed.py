@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import sequential_ingest as model
-from conftest import data_dir
+from helpers import data_dir
 from starfeed.jobs import feed as FJ
 from starfeed.plans import feed, posts
 from starfeed.sources.schemas import PAYLOAD_SCHEMA

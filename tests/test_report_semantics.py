@@ -172,7 +172,7 @@ def test_ratio_rounding_matches_decimal_arithmetic(spark, pairs):
 
 
 def test_results_do_not_depend_on_partitioning(spark):
-    from conftest import data_dir
+    from helpers import data_dir
     from starfeed.jobs import reports as R
 
     base = data_dir("sf0.01")
@@ -190,7 +190,7 @@ def _plan(df) -> str:
 
 
 def test_plans_push_filters_and_stay_in_the_jvm(spark):
-    from conftest import data_dir
+    from helpers import data_dir
     from starfeed.jobs import reports as R
 
     base = data_dir("sf0.01")

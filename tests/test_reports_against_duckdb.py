@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 from starfeed.jobs import reports as R
 from starfeed.plans import calendar, calls, customers, finance, inventory, quotas, sales
 

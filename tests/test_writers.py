@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 from starfeed.jobs import feed as FJ
 from starfeed.jobs import reports as R
 from starfeed.jobs import warehouse as W
