@@ -45,7 +45,7 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
     """Positions (in characters) and hashes that are kept; none for a null or empty text."""
     hashes = gram_hashes(text or "", gram)
     if not len(hashes):
-        return np.empty(0, np.int32), np.empty(0, np.int64)
+        return np.empty(0, np.int32), np.empty(0, np.int32)
     last = np.uint64(0xFFFFFFFF)
     least = hashes << np.uint64(32) | last - np.arange(len(hashes), dtype=np.uint64)
     window, size = min(window, len(least)), 1
@@ -53,17 +53,17 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
         step = min(size, window - size)
         least, size = np.minimum(least[:-step], least[step:]), size + step
     kept = least[np.append(True, least[1:] != least[:-1])]
-    return (last - (kept & last)).astype(np.int32), (kept >> np.uint64(32)).astype(np.int64)
+    return (last - (kept & last)).astype(np.int32), (kept >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """(positions, hashes) kept of each text, in the order of the text."""
-    @F.arrow_udf("struct<positions:array<int>,hashes:array<long>>")
+    @F.arrow_udf("struct<positions:array<int>,hashes:array<int>>")
     def measure(texts: pa.Array) -> pa.Array:
         kept = [winnow(t.as_py(), gram, window) for t in texts]
         offsets = pa.array(np.cumsum([0] + [len(p) for p, _ in kept]), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([k[i] for k in kept] or [[]]), kind))
-                 for i, kind in enumerate((pa.int32(), pa.int64()))]
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([k[i] for k in kept] or [[]]), pa.int32()))
+                 for i in (0, 1)]
         return pa.StructArray.from_arrays(lists, names=["positions", "hashes"])
 
     return measure.asNondeterministic()(text)
@@ -71,7 +71,7 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
 def as_text(prints: Column) -> Column:
     """The distinct hashes in the order of the text, eight hex digits each; empty for an empty text."""
-    return F.array_join(F.transform(F.array_distinct(prints["hashes"]), lambda h: F.lpad(F.hex(h), 8, "0")), "")
+    return F.array_join(F.transform(F.array_distinct(prints["hashes"]), lambda h: F.right(F.concat(F.lit("0000000"), F.hex(h)), F.lit(8))), "")
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starfeed.llm.fingerprints import (GRAM, WINDOW, as_text, document_fingerprints, fingerprint, gram_hashes, likeness,
@@ -25,7 +26,7 @@ def test_kept_positions_are_the_window_minima():
             every = gram_hashes(text, gram).tolist()
             assert len(every) == max(len(text) - gram + 1, 1 if text else 0)
             assert positions.tolist() == plain(every, window)
-            assert hashes.tolist() == [every[p] for p in positions]
+            assert hashes.view(np.uint32).tolist() == [every[p] for p in positions]
 
 
 def test_equal_runs_have_equal_hashes():
