@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfeed.operators.sequence import number_rows
+from starfeed.sources.folders import exists
 from starfeed.sources.schemas import PAYLOAD_SCHEMA
 
 DEFAULT_TIMEOUT_S = 30
@@ -64,9 +65,7 @@ def fetch_payloads(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_S,
 
 def landed_payloads(spark: SparkSession, location: str) -> DataFrame:
     """The rows landed in ``location`` so far; none if the folder does not exist yet."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    return spark.read.schema(PAYLOAD_SCHEMA).parquet(location) if there else spark.createDataFrame([], PAYLOAD_SCHEMA)
+    return spark.read.schema(PAYLOAD_SCHEMA).parquet(location) if exists(spark, location) else spark.createDataFrame([], PAYLOAD_SCHEMA)
 
 
 def land_payloads(fetched: DataFrame, location: str) -> DataFrame:
