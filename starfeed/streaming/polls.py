@@ -138,13 +138,14 @@ class FeedPolls:
         publish(self.spark, staged, self._folder(poll))
 
     def start(self, pages: Callable[[], DataFrame], fetch: Fetch = http_answers, retries: int = RETRIES,
-              wait_s: float = WAIT_S, interval: str = DEFAULT_INTERVAL, on_silence: Callable[[], None] | None = None
-              ) -> StreamingQuery:
+              wait_s: float = WAIT_S, interval: str = DEFAULT_INTERVAL, polls_per_commit: int = 1,
+              on_silence: Callable[[], None] | None = None) -> StreamingQuery:
         """Poll the pages that ``pages`` names, every ``interval``, until the query is stopped.
 
         A request that fails is repeated up to ``retries`` times, each after
         ``wait_s`` seconds. A restart with the same location goes on where the
-        last query stopped. ``on_silence`` is called after a poll without any answer.
+        last query stopped. The posts table takes in the answers of ``polls_per_commit``
+        polls at a time. ``on_silence`` is called after a poll without any answer.
         """
         # Ship this module's code with the source, so its Python process needs no install of the package.
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -152,12 +153,13 @@ class FeedPolls:
 
         def run(_: DataFrame, batch_id: int) -> None:
             self.ask(batch_id, pages(), fetch, retries, wait_s)
-            answers = self.answers(batch_id)
-            if answers.isEmpty():
-                if on_silence:
-                    on_silence()
-            else:
-                apply_payloads(self.store, answers, batch_id=batch_id)
+            silent = self.answers(batch_id).isEmpty()
+            first = batch_id - batch_id % polls_per_commit
+            if silent or batch_id == first + polls_per_commit - 1:
+                since = ",".join(map(str, range(first, batch_id + 1)))
+                apply_payloads(self.store, self.answers(f"{{{since}}}"), batch_id=batch_id)
+            if silent and on_silence:
+                on_silence()
 
         return (self.spark.readStream.format(PollSchedule.name()).load().writeStream.foreachBatch(run)
                 .option("checkpointLocation", f"{self.root}/_checkpoint").trigger(processingTime=interval).start())
