@@ -32,7 +32,11 @@ def classify_payloads(payloads: DataFrame, spec: FeedSpec = POSTS) -> DataFrame:
     verdicts ``run_good`` (valid and no id twice) and ``run_good_overwrite``
     (valid; a repeated id is allowed), plus ``run_error`` for failed runs.
     """
-    base = distinct_payloads(payloads)
+    return judge_payloads(distinct_payloads(payloads), spec)
+
+
+def judge_payloads(base: DataFrame, spec: FeedSpec = POSTS) -> DataFrame:
+    """:func:`classify_payloads` row by row: copies stay, and ``base`` may be a stream."""
     doc = J.parse(F.col("payload"))
     staged = base.select(*PAYLOAD_COLUMNS, doc.alias("doc")).select(
         *PAYLOAD_COLUMNS, J.as_array(F.col("doc")).alias("arr"),
