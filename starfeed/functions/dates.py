@@ -22,6 +22,12 @@ def to_key(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
+def month_ends(span: tuple[dt.date, dt.date] = DEFAULT_SPAN) -> list[dt.date]:
+    """The last day of every month of ``span``."""
+    days = (span[0] + dt.timedelta(n) for n in range((span[1] - span[0]).days + 1))
+    return [day for day in days if (day + dt.timedelta(1)).day == 1]
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -21,8 +21,10 @@ POST_FIELDS = [("id", "integer"), ("userId", "integer"), ("title", "string"), ("
 # Largest id and userId the posts table can hold (a 32-bit signed integer).
 MAX_KEY = 2147483647
 
-# Plain JSON only, with strings of any length.
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# Plain JSON only, with strings and numbers of any length. Nesting stays at the parser's limit of 1,000
+# levels: text that goes much deeper exhausts the stack and ends the executor.
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1),
+            "maxNumLen": str(2**31 - 1)}
 
 _END = "end of payload"
 _NUMBER = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
@@ -72,6 +74,24 @@ def field(e: Column, name: str) -> Column:
     return F.try_variant_get(e, f"$.{name}", "variant")
 
 
+def field_types(raw: Column) -> Column:
+    """``array<struct<field, type>>``: the JSON type of each field of an object, as written; null if it is none.
+
+    Types are array, boolean, integer, null, number, object and string.
+    """
+    values, texts = (F.from_json(raw, f"map<string,{kind}>", _OPTIONS) for kind in ("variant", "string"))
+
+    def json_type(name: Column, value: Column) -> Column:
+        t = kind(value)
+        whole = (t == "BIGINT") | F.coalesce(F.element_at(texts, name).rlike(_INT_TEXT), F.lit(False))
+        return (F.when(t.isNull() | (t == "VOID"), "null").when(t == "STRING", "string").when(t == "BOOLEAN", "boolean")
+                .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")
+                .when(whole, "integer").otherwise("number"))
+
+    return F.transform(F.map_entries(values), lambda e: F.struct(
+        e["key"].alias("field"), json_type(e["key"], e["value"]).alias("type")))
+
+
 def is_key(value: Column) -> Column:
     """True when a field value is a JSON integer from 1 to MAX_KEY."""
     n = F.try_variant_get(value, "$", "bigint")

@@ -16,6 +16,8 @@ from starfeed.functions import feedjson as J
 
 SPARK_TYPES = {"integer": T.IntegerType(), "string": T.StringType(), "strings": T.ArrayType(T.StringType())}
 
+JSON_TYPES = {"integer": "integer", "string": "string", "strings": "array"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -39,6 +41,11 @@ class Field:
         fits = F.coalesce(fits, F.lit(False))
         return fits if self.required else fits | value.isNull() | (J.kind(value) == "VOID")
 
+    def allows(self, types: Column) -> Column:
+        """True when records whose values of this field have exactly these JSON types (sorted) can all be valid."""
+        own = JSON_TYPES[self.type]
+        return types == F.array(F.lit(own)) if self.required else F.forall(types, lambda t: t.isin(own, "null"))
+
 
 @dataclass(frozen=True)
 class FeedSpec:

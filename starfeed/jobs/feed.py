@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfeed.functions.feedspec import TAGGED_TITLES, FeedSpec
+from starfeed.functions.feedspec import POSTS, TAGGED_TITLES, FeedSpec
 from starfeed.operators import replay
 from starfeed.plans import feed, posts
 from starfeed.session import new_work_folder
@@ -136,6 +136,14 @@ def posts_soft_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.posts_soft_delete(_payloads(spark, base_dir))
 
 
+def posts_live_during_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.posts_live_during_outages(_payloads(spark, base_dir))
+
+
+def feed_schema_drift(spark: SparkSession, base_dir: str, spec: FeedSpec = POSTS) -> DataFrame:
+    return feed.feed_schema_drift(_payloads(spark, base_dir), spec)
+
+
 def posts_edit_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.posts_edit_activity(_payloads(spark, base_dir))
 

@@ -269,3 +269,23 @@ def quota_attainment_by_employee(spark: SparkSession, base_dir: str) -> DataFram
     w = _wh(spark, base_dir)
     return quotas.quota_attainment_by_employee(w.fact_sales_quota, w.fact_internet_sales, w.fact_order_credit,
                                                w.dim_employee)
+
+
+def inventory_stock_as_of(spark: SparkSession, base_dir: str, dates=None) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return inventory.inventory_stock_as_of(w.fact_product_inventory, w.dim_product, dates)
+
+
+def sales_open_orders_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.sales_open_orders_by_day(_wh(spark, base_dir).fact_internet_sales)
+
+
+def survey_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return customers.survey_audience_overlap(w.fact_survey_response, w.dim_customer)
+
+
+def survey_purchase_conversion(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return customers.survey_purchase_conversion(w.fact_survey_response, w.dim_customer, w.fact_internet_sales,
+                                                w.dim_product, days)

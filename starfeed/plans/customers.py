@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfeed.functions import bands as B
@@ -181,3 +181,79 @@ FROM dim_customer d LEFT JOIN total t ON t.CustomerKey = d.CustomerKey
 LEFT JOIN cat c ON c.CustomerKey = d.CustomerKey AND c.place = 1
 LEFT JOIN answer a ON a.CustomerKey = d.CustomerKey
 """
+
+# Size of the audience sketches: estimates within 2 % of either audience, five standard errors.
+AUDIENCE_LG_K = 16
+
+
+def survey_audience_overlap(fact_survey_response: DataFrame, dim_customer: DataFrame,
+                            lg_k: int = AUDIENCE_LG_K) -> DataFrame:
+    """Approximate number of customers that each pair of surveyed subcategories shares.
+
+    Every audience is folded map-side into a theta sketch, which unlike a
+    HyperLogLog sketch can be intersected. Only sketches are paired, one for each
+    subcategory; audiences below 2^lg_k customers are exact.
+    """
+    known = fact_survey_response.join(dim_customer.select("CustomerKey"), "CustomerKey", "left_semi")
+    audiences = (known.groupBy("EnglishProductSubcategoryName")
+                 .agg(F.theta_sketch_agg("CustomerKey", lg_k).alias("sketch")))
+    a, b = (audiences.select(F.col("EnglishProductSubcategoryName").alias(f"Subcategory{side}"),
+                             F.col("sketch").alias(f"sketch_{side}")) for side in "AB")
+    pairs = a.join(b, F.col("SubcategoryA") < F.col("SubcategoryB"))
+    return pairs.select("SubcategoryA", "SubcategoryB",
+                        F.theta_sketch_estimate(F.theta_intersection("sketch_A", "sketch_B")).alias("approx_shared"),
+                        F.theta_sketch_estimate(F.theta_union("sketch_A", "sketch_B", lg_k)).alias("approx_either")
+                        ).orderBy("SubcategoryA", "SubcategoryB")
+
+
+AUDIENCE_OVERLAP_EXACT_SQL = """
+WITH asked AS (
+  SELECT DISTINCT f.EnglishProductSubcategoryName AS s, f.CustomerKey AS c
+  FROM fact_survey_response f JOIN dim_customer d ON f.CustomerKey = d.CustomerKey),
+sizes AS (SELECT s, count(*) AS n FROM asked GROUP BY 1),
+shared AS (SELECT a.s AS x, b.s AS y, count(*) AS n FROM asked a JOIN asked b ON a.c = b.c AND a.s < b.s GROUP BY 1, 2)
+SELECT a.s AS SubcategoryA, b.s AS SubcategoryB, coalesce(h.n, 0) AS shared, a.n + b.n - coalesce(h.n, 0) AS either
+FROM sizes a JOIN sizes b ON a.s < b.s LEFT JOIN shared h ON h.x = a.s AND h.y = b.s
+"""
+
+
+def survey_purchase_conversion(fact_survey_response: DataFrame, dim_customer: DataFrame, fact_internet_sales: DataFrame,
+                               dim_product: DataFrame, days: int = 90, span=D.DEFAULT_SPAN) -> DataFrame:
+    """Survey answers per month and category, and how many were followed by a purchase within ``days`` days.
+
+    Answers and purchase days of a customer and category are put in one order by
+    date, and each answer looks at the next purchase only. No answer is paired
+    with all purchases that follow it.
+    """
+    answers = (fact_survey_response.where(D.valid_key("DateKey", span)).dropDuplicates(["SurveyResponseKey"])
+               .join(dim_customer.select("CustomerKey"), "CustomerKey", "left_semi")
+               .select("CustomerKey", F.col("EnglishProductCategoryName").alias("category"),
+                       D.key_date("DateKey").alias("day"), F.lit(True).alias("is_answer")))
+    bought = (fact_internet_sales.select("CustomerKey", "ProductKey", F.to_date("OrderDate").alias("day")).distinct()
+              .join(dim_product.select("ProductKey", F.col("EnglishProductCategoryName").alias("category")), "ProductKey")
+              .select("CustomerKey", "category", "day", F.lit(False).alias("is_answer")).distinct())
+    later = Window.partitionBy("CustomerKey", "category").orderBy(F.col("day").desc(), "is_answer")
+    following = F.last(F.when(~F.col("is_answer"), F.col("day")), ignorenulls=True).over(
+        later.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    followed = answers.unionByName(bought).withColumn("next", following).where("is_answer")
+    return (followed.groupBy(F.year("day").alias("CalendarYear"), F.month("day").alias("MonthNumberOfYear"),
+                             F.col("category").alias("EnglishProductCategoryName"))
+            .agg(F.count(F.lit(1)).alias("Responses"),
+                 F.count_if(F.date_diff("next", "day") <= days).alias("ConvertedResponses"))
+            .orderBy("CalendarYear", "MonthNumberOfYear", "EnglishProductCategoryName"))
+
+
+SURVEY_PURCHASE_CONVERSION_SQL = f"""
+WITH {D.CALENDAR_CTE_SQL},
+answers AS (
+  SELECT DISTINCT f.SurveyResponseKey, f.CustomerKey, f.EnglishProductCategoryName AS category, c.*
+  FROM fact_survey_response f JOIN cal c ON f.DateKey = c.DateKey JOIN dim_customer d ON f.CustomerKey = d.CustomerKey),
+bought AS (
+  SELECT DISTINCT s.CustomerKey, p.EnglishProductCategoryName AS category, CAST(s.OrderDate AS DATE) AS day
+  FROM fact_internet_sales s JOIN dim_product p ON s.ProductKey = p.ProductKey)
+SELECT a.CalendarYear, a.MonthNumberOfYear, a.category AS EnglishProductCategoryName, count(*) AS Responses,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM bought b WHERE b.CustomerKey = a.CustomerKey AND b.category = a.category
+           AND b.day BETWEEN a.FullDateAlternateKey AND a.FullDateAlternateKey + 90)) AS ConvertedResponses
+FROM answers a GROUP BY 1, 2, 3
+"""

@@ -8,13 +8,14 @@ each row from its own text; so is the search for ids repeated within a payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfeed.functions import feedjson as J
 from starfeed.functions.dates import utc_date
 from starfeed.functions.feedspec import POSTS, FeedSpec
 from starfeed.functions.numeric import approx_distinct
+from starfeed.operators.hotkeys import DEFAULT_MAX_ROWS, previous_chunk_tail, with_chunks
 
 PAYLOAD_COLUMNS = ["payload_id", "source_url", "fetched_at", "http_status", "content_type", "payload", "error"]
 
@@ -206,3 +207,44 @@ def feed_daily_distinct_approx(payloads: DataFrame, lg_k: int = 15) -> DataFrame
             .agg(approx_distinct("id", lg_k).alias("approx_posts"),
                  approx_distinct("user_id", lg_k).alias("approx_authors"))
             .orderBy("fetch_date"))
+
+
+def payload_fields(payloads: DataFrame) -> DataFrame:
+    """Per payload that holds an object: source_url, fetched_at, payload_id and ``fields``, a map from each
+    field of its objects to the sorted JSON types that its values have."""
+    place = ["source_url", "fetched_at", "payload_id"]
+    objects = array_elements(payloads).where(J.is_object(F.col("e"))).select(*place, J.field_types(F.col("raw")).alias("f"))
+    kinds = (objects.select(*place, F.explode_outer("f").alias("f")).groupBy(*place, F.col("f.field").alias("field"))
+             .agg(F.array_sort(F.collect_set("f.type")).alias("types")))
+    entry = F.when(F.col("field").isNotNull(), F.struct("field", "types"))
+    return kinds.groupBy(*place).agg(F.map_from_entries(F.collect_list(entry)).alias("fields"))
+
+
+def feed_schema_drift(payloads: DataFrame, spec: FeedSpec = POSTS, max_rows_per_page: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Fields that appear, vanish or change their JSON type from one payload of a page to the next.
+
+    ``breaks_spec`` tells whether records with the new types would break the
+    declared fields. The payloads of a page with very many are put in order chunk by chunk.
+    """
+    rows, split = with_chunks(payload_fields(payloads), "source_url", F.unix_micros("fetched_at"), max_rows_per_page)
+    place = ["fetched_at", "payload_id"]
+    before = F.lag("fields").over(Window.partitionBy("source_url", "chunk").orderBy(*place))
+    followed = rows.withColumn("before", before)
+    if split:
+        tails = previous_chunk_tail(rows, "source_url", place, F.col("fields"))
+        followed = (followed.join(tails, ["source_url", "chunk"]).withColumn("before", F.coalesce("before", "prev_tail")))
+    none = F.array().cast("array<string>")
+    every = followed.where(F.col("before").isNotNull()).select(
+        "source_url", "payload_id", "before", "fields",
+        F.explode(F.array_union(F.map_keys("before"), F.map_keys("fields"))).alias("field"))
+    typed = every.select("source_url", "payload_id", "field",
+                         F.coalesce(F.col("before")[F.col("field")], none).alias("types_before"),
+                         F.coalesce(F.col("fields")[F.col("field")], none).alias("types_after"))
+    change = (F.when(F.size("types_before") == 0, "appeared").when(F.size("types_after") == 0, "vanished")
+              .otherwise("type_changed"))
+    breaks = F.lit(False)
+    for declared in spec.fields:
+        breaks = breaks | ((F.col("field") == declared.name) & ~declared.allows(F.col("types_after")))
+    return (typed.where(F.col("types_before") != F.col("types_after"))
+            .select("source_url", "payload_id", "field", change.alias("change"), "types_before", "types_after",
+                    breaks.alias("breaks_spec")).orderBy("source_url", "payload_id", "field"))

@@ -8,12 +8,16 @@ value-at-date reports pick dates.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfeed.functions import dates as D
 from starfeed.functions.numeric import decimal_lit, ratio_half_up
+from starfeed.operators.asof import carried_forward
 from starfeed.operators.preagg import sum_by_key
 from starfeed.operators.topk import top_n
 
@@ -187,3 +191,36 @@ FROM daily d JOIN dim_product p ON d.ProductKey = p.ProductKey
 WHERE d.units <= 0
 GROUP BY 1
 """
+
+
+def inventory_stock_as_of(fact_product_inventory: DataFrame, dim_product: DataFrame,
+                          dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """Stock and its cost value per product as of each date, from the product's last day with a balance.
+
+    ``dates`` defaults to the last day of every month of the report calendar.
+    Rows without a balance say nothing about the stock and are passed over.
+    """
+    known = fact_product_inventory.where("UnitsBalance IS NOT NULL AND MovementDate IS NOT NULL")
+    daily = sum_by_key(known, ["ProductKey", "MovementDate"], {
+        "UnitsBalance": F.sum("UnitsBalance"),
+        "UnitCostValueOfUnitsBalance": _stock_value().cast("decimal(38,4)")})
+    stock = carried_forward(daily, "ProductKey", "MovementDate", ["UnitsBalance", "UnitCostValueOfUnitsBalance"],
+                            D.month_ends() if dates is None else dates)
+    return (stock.join(dim_product.select("ProductKey"), "ProductKey")
+            .select("AsOfDate", "ProductKey", F.col("MovementDate").alias("LastMovementDate"), "UnitsBalance",
+                    "UnitCostValueOfUnitsBalance").orderBy("AsOfDate", "ProductKey"))
+
+
+INVENTORY_STOCK_AS_OF_SQL = """
+WITH days AS (
+  SELECT CAST(last_day(m) AS DATE) AS AsOfDate FROM generate_series(DATE '2021-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(m)),
+known AS (SELECT * FROM fact_product_inventory WHERE UnitsBalance IS NOT NULL AND MovementDate IS NOT NULL),
+latest AS (
+  SELECT d.AsOfDate, f.ProductKey, max(f.MovementDate) AS LastMovementDate
+  FROM days d JOIN known f ON f.MovementDate <= d.AsOfDate GROUP BY 1, 2)
+SELECT l.AsOfDate, l.ProductKey, l.LastMovementDate, CAST(SUM(f.UnitsBalance) AS BIGINT) AS UnitsBalance,
+       CAST(SUM(f.UnitsBalance * f.UnitCost) AS DECIMAL(38,4)) AS UnitCostValueOfUnitsBalance
+FROM latest l JOIN known f ON f.ProductKey = l.ProductKey AND f.MovementDate = l.LastMovementDate
+JOIN dim_product p ON p.ProductKey = l.ProductKey
+GROUP BY 1, 2, 3
+"""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from starfeed.functions.dates import utc_date
 from starfeed.functions.feedspec import POSTS, FeedSpec
 from starfeed.operators import replay
-from starfeed.operators.hotkeys import DEFAULT_MAX_ROWS, next_chunk_head, with_chunks
+from starfeed.operators.hotkeys import DEFAULT_MAX_ROWS, next_chunk_head, previous_chunk_tail, with_chunks
+from starfeed.operators.intervals import overlapping
 from starfeed.operators.sequence import number_rows
 from starfeed.plans.feed import classify_payloads
 
@@ -133,11 +134,17 @@ def posts_soft_delete(payloads: DataFrame, max_runs_per_page: int = DEFAULT_MAX_
     theirs up by run. Only runs are ordered, never posts. The runs of a page
     with very many of them are split into ordered chunks.
     """
-    classified = classify_payloads(payloads)
+    return (_post_lifetimes(classify_payloads(payloads), max_runs_per_page)
+            .select("id", "home_url", F.col("deleted_at").isNotNull().alias("is_deleted"), "deleted_at")
+            .orderBy("id"))
+
+
+def _post_lifetimes(classified: DataFrame, max_runs_per_page: int) -> DataFrame:
+    """Per post: id, home_url, live_from (the first good run holding it) and deleted_at."""
     at = F.struct("run_ts", "run_payload_id")
     last_seen = (good_records(classified).groupBy("id")
-                 .agg(F.max(at).alias("seen"), F.max_by("source_url", at).alias("home_url"))
-                 .select("id", "home_url", F.col("seen.run_payload_id").alias("run_payload_id")))
+                 .agg(F.max(at).alias("seen"), F.max_by("source_url", at).alias("home_url"), F.min("run_ts").alias("live_from"))
+                 .select("id", "home_url", "live_from", F.col("seen.run_payload_id").alias("run_payload_id")))
     # Bad runs keep a null position and sort last, so no good run is followed by one before the end.
     runs = classified.select(
         F.col("source_url").alias("page"),
@@ -152,9 +159,44 @@ def posts_soft_delete(payloads: DataFrame, max_runs_per_page: int = DEFAULT_MAX_
                     .withColumn("next_run", F.coalesce("next_run", "next_head")))
     next_runs = followed.select(F.col("at.run_payload_id").alias("run_payload_id"),
                                 F.col("next_run.run_ts").alias("deleted_at"))
-    return (last_seen.join(next_runs, "run_payload_id")
-            .select("id", "home_url", F.col("deleted_at").isNotNull().alias("is_deleted"), "deleted_at")
-            .orderBy("id"))
+    return last_seen.join(next_runs, "run_payload_id").select("id", "home_url", "live_from", "deleted_at")
+
+
+def feed_outages(classified: DataFrame, max_runs_per_page: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Per page, each time without good polls: source_url, outage_start, outage_end (null while it lasts).
+
+    An outage starts at a bad poll that follows a good one or none, and ends at
+    the next good poll. The polls of a page with very many are put in order chunk by chunk.
+    """
+    polls = classified.select("source_url", "fetched_at", "payload_id", F.col("run_good").alias("good"))
+    polls, split = with_chunks(polls, "source_url", F.unix_micros("fetched_at"), max_runs_per_page)
+    place, page = ["fetched_at", "payload_id"], Window.partitionBy("source_url", "chunk")
+    good_at = F.when(F.col("good"), F.col("fetched_at"))
+    later = page.orderBy(*[F.col(c).desc() for c in place]).rowsBetween(Window.unboundedPreceding, -1)
+    followed = (polls.withColumn("before", F.lag("good").over(page.orderBy(*place)))
+                .withColumn("next_good", F.min(good_at).over(later)))
+    if split:
+        tails = previous_chunk_tail(polls, "source_url", place, F.col("good"))
+        heads = next_chunk_head(polls, "source_url", good_at)
+        followed = (followed.join(tails, ["source_url", "chunk"]).join(heads, ["source_url", "chunk"])
+                    .withColumn("before", F.coalesce("before", "prev_tail"))
+                    .withColumn("next_good", F.coalesce("next_good", "next_head")))
+    starts = ~F.col("good") & F.coalesce("before", F.lit(True))
+    return followed.where(starts).select("source_url", F.col("fetched_at").alias("outage_start"),
+                                         F.col("next_good").alias("outage_end"))
+
+
+def posts_live_during_outages(payloads: DataFrame, max_runs_per_page: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Posts that were live while their home page was down: one row per outage and post."""
+    classified = classify_payloads(payloads)
+    live = _post_lifetimes(classified, max_runs_per_page).select(
+        F.col("home_url").alias("source_url"), "id", F.col("live_from").alias("left_start"),
+        F.col("deleted_at").alias("left_end"))
+    down = feed_outages(classified, max_runs_per_page).select(
+        "source_url", F.col("outage_start").alias("right_start"), F.col("outage_end").alias("right_end"))
+    return overlapping(live, down, "source_url").select(
+        "source_url", F.col("right_start").alias("outage_start"), F.col("right_end").alias("outage_end"), "id",
+        F.col("left_start").alias("live_from")).orderBy("source_url", "outage_start", "id")
 
 
 def posts_edit_activity(payloads: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ and repeated (reloaded) lines count each time, as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfeed.functions import dates as D
@@ -279,3 +279,44 @@ SELECT a.name AS ProductA, b.name AS ProductB, COUNT(*) AS OrdersTogether, na.or
 FROM held a JOIN held b ON a.o = b.o AND a.name < b.name
 JOIN n na ON na.name = a.name JOIN n nb ON nb.name = b.name GROUP BY 1, 2, 4, 5
 """
+
+
+def sales_open_orders_by_day(fact_internet_sales: DataFrame, span=D.DEFAULT_SPAN) -> DataFrame:
+    """Orders placed, completed and still open on each day of ``span``.
+
+    An order is complete when its last line has shipped, and never while a line
+    is unshipped. Each order adds one to the day it is placed and takes one from the day
+    it is completed; running totals over the days, a few thousand rows at most,
+    give the backlog. Orders placed before ``span`` count in its first day's backlog.
+    """
+    orders = fact_internet_sales.groupBy("SalesOrderNumber").agg(
+        F.to_date(F.min("OrderDate")).alias("placed"),
+        F.when(F.count_if(F.col("ShipDate").isNull()) == 0, F.to_date(F.max("ShipDate"))).alias("shipped"))
+    completed = F.when(F.col("shipped").isNotNull(), F.greatest("placed", "shipped"))
+    ends = F.array(F.struct(F.col("placed").alias("day"), F.lit(1).alias("placed"), F.lit(0).alias("completed")),
+                   F.struct(completed.alias("day"), F.lit(0).alias("placed"), F.lit(1).alias("completed")))
+    events = orders.select(F.explode(ends).alias("e")).select("e.*").where("day IS NOT NULL")
+    first, last = (F.lit(day) for day in span)
+    calendar = fact_internet_sales.sparkSession.range(1).select(
+        F.explode(F.sequence(first, last)).alias("day"), F.lit(0).alias("placed"), F.lit(0).alias("completed"))
+    daily = events.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("placed", "completed")]).unionByName(calendar)
+    daily = daily.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("placed", "completed")])
+    still_open = F.sum(F.col("placed") - F.col("completed")).over(Window.orderBy("day"))
+    return (daily.withColumn("OpenOrders", still_open).where(F.col("day").between(first, last))
+            .select(F.col("day").alias("CalendarDate"), F.col("placed").alias("OrdersPlaced"),
+                    F.col("completed").alias("OrdersCompleted"), "OpenOrders").orderBy("CalendarDate"))
+
+
+SALES_OPEN_ORDERS_BY_DAY_SQL = f"""
+WITH {D.CALENDAR_CTE_SQL},
+orders AS (
+  SELECT SalesOrderNumber, CAST(min(OrderDate) AS DATE) AS placed,
+         CASE WHEN count(*) = count(ShipDate) THEN greatest(CAST(min(OrderDate) AS DATE), CAST(max(ShipDate) AS DATE)) END AS completed
+  FROM fact_internet_sales GROUP BY 1)
+SELECT c.FullDateAlternateKey AS CalendarDate,
+       (SELECT count(*) FROM orders o WHERE o.placed = c.FullDateAlternateKey) AS OrdersPlaced,
+       (SELECT count(*) FROM orders o WHERE o.completed = c.FullDateAlternateKey) AS OrdersCompleted,
+       (SELECT count(*) FROM orders o WHERE o.placed <= c.FullDateAlternateKey
+          AND (o.completed IS NULL OR o.completed > c.FullDateAlternateKey)) AS OpenOrders
+FROM cal c
+"""

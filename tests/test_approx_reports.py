@@ -8,6 +8,8 @@ import pytest
 
 from helpers import data_dir, duckdb_rows
 from starfeed.jobs import reports as R
+from starfeed.plans import customers
+from starfeed.sources.warehouse import Warehouse
 
 
 def within(est, exact, rel):
@@ -64,3 +66,16 @@ def test_days_to_ship_quantiles_have_ranks_near_the_exact_ones(spark, folder):
             first, last = v.index(est) + 1, n - v[::-1].index(est)
             target = q * n
             assert first - 0.01 * n <= target + 1 and last + 0.01 * n >= target
+
+
+@pytest.mark.parametrize("folder,lg_k", [("sf0.01", 16), ("odd", 16), ("sf0.1", 12)])
+def test_audience_overlaps(spark, folder, lg_k):
+    """With 2^12 entries an estimate may be off by four standard errors of 1.6 % of either audience."""
+    w = Warehouse(spark, data_dir(folder))
+    _, exact = duckdb_rows(data_dir(folder), customers.AUDIENCE_OVERLAP_EXACT_SQL)
+    want = {(a, b): (shared, either) for a, b, shared, either in exact}
+    rows = customers.survey_audience_overlap(w.fact_survey_response, w.dim_customer, lg_k).collect()
+    assert len(rows) == len(want) and {(r[0], r[1]) for r in rows} == set(want)
+    for a, b, shared, either in rows:
+        allowed = max(2, (0.02 if lg_k == 16 else 0.064) * want[a, b][1])
+        assert shared >= 0 and abs(shared - want[a, b][0]) <= allowed and abs(either - want[a, b][1]) <= allowed

@@ -96,6 +96,15 @@ def test_very_long_text_is_no_broken_json(spark):
     assert row.select(F.size(J.as_array(J.parse(F.col("payload"))))).first()[0] == 1
 
 
+def test_long_numbers_and_deep_arrays_are_no_broken_json(spark):
+    bodies = ['[{"id": 1, "n": ' + "9" * 1200 + "}]", '[{"id": 1, "n": 0.' + "3" * 5000 + "}]", "[" * 900 + "]" * 900]
+    rows = [payload(i, 1, body) for i, body in enumerate(bodies)]
+    assert [r["n_records"] for r in feed.ingest_payload_check(spark.createDataFrame(rows, PAYLOAD_SCHEMA)).collect()] == [1, 1, 1]
+    # Deeper nesting than the parser can take is a broken payload, not a failed job.
+    deep = spark.createDataFrame([payload(9, 1, "[" * 50_000 + "]" * 50_000)], PAYLOAD_SCHEMA)
+    assert feed.ingest_payload_check(deep).first()["error"] == "invalid_json"
+
+
 def test_only_plain_json_is_accepted(spark):
     rows = spark.createDataFrame([("['a']",), ("[NaN]",), ("{a: 1}",), ("[01]",)], "payload string")
     assert rows.where(J.parse(F.col("payload")).isNotNull()).isEmpty()

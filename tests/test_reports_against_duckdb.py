@@ -59,6 +59,9 @@ CASES = [
     (R.sales_products_bought_together, sales.SALES_PRODUCTS_BOUGHT_TOGETHER_SQL),
     (R.customer_sales_profile, customers.CUSTOMER_SALES_PROFILE_SQL),
     (R.quota_attainment_by_employee, quotas.QUOTA_ATTAINMENT_BY_EMPLOYEE_SQL),
+    (R.inventory_stock_as_of, inventory.INVENTORY_STOCK_AS_OF_SQL),
+    (R.sales_open_orders_by_day, sales.SALES_OPEN_ORDERS_BY_DAY_SQL),
+    (R.survey_purchase_conversion, customers.SURVEY_PURCHASE_CONVERSION_SQL),
 ]
 
 
