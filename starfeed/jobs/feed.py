@@ -16,7 +16,7 @@ from starfeed.functions.feedspec import POSTS, TAGGED_TITLES, FeedSpec
 from starfeed.operators import replay
 from starfeed.plans import feed, posts
 from starfeed.session import new_work_folder
-from starfeed.sources.tables import PostsStore
+from starfeed.sources.tables import PostsStore, bucket_of
 from starfeed.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def apply_payloads(store: PostsStore, payloads: DataFrame, batch_id: int = 0, da
     """
     strict = store.mode == "changed"
     classified = (feed.classify_payloads(payloads, store.spec)
-                  .join(store.applied_payloads(), "payload_id", "left_anti")
+                  .join(store.applied_payloads(payloads), "payload_id", "left_anti")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         records = posts.good_records(classified, strict=strict, spec=store.spec)
@@ -44,9 +44,11 @@ def apply_payloads(store: PostsStore, payloads: DataFrame, batch_id: int = 0, da
             result = replay.change_detecting_upsert(store.table(records), records.drop("source_url", "pos"), cache=True,
                                                     runs_at_most=classified.count(), spec=store.spec)
             table, counts, cached = result.table, result.counts, result
+            buckets = result.occurrences.groupBy(bucket_of(store.spec.key)).agg(F.max(F.col("action").isNotNull()))
         else:
             table, counts = replay.overwriting_upsert(store.table(records), records.drop("source_url"), stamp)
             counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+            buckets = records.select(bucket_of("id"), F.lit(True)).distinct()
         runs = posts.run_rows(classified, counts, strict=strict).persist(StorageLevel.MEMORY_AND_DISK)
         totals = runs.agg(F.count(F.lit(1)).alias("runs"),
                           F.count_if(F.col("status") == "failed").alias("failed"),
@@ -54,8 +56,8 @@ def apply_payloads(store: PostsStore, payloads: DataFrame, batch_id: int = 0, da
                           F.coalesce(F.sum("records_inserted"), F.lit(0)).alias("inserted"),
                           F.coalesce(F.sum("records_updated"), F.lit(0)).alias("updated")).first().asDict()
         if totals["runs"]:
-            # Even without a change, good runs move each row's newest-seen mark, which later batches rely on.
-            store.commit(table if totals["seen"] else None, runs, batch_id, dag_id, task_id)
+            touched = {bucket: changed for bucket, changed in buckets.collect()} if totals["seen"] else {}
+            store.commit(table, touched, runs, batch_id, dag_id, task_id)
         if totals["failed"]:
             log.warning("%d of %d ingest runs failed; see the audit log under %s",
                         totals["failed"], totals["runs"], store.root)

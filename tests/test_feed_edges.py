@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,19 @@ def test_commit_leaves_untouched_buckets_as_they_are(spark, tmp_path, mode):
     assert [folder.rsplit("=")[1] for folder in store.superseded()] == ["8191"]
 
 
+def test_unchanged_polls_write_marks_but_no_posts(spark, tmp_path):
+    store = PostsStore(spark, str(tmp_path)).create_if_missing()
+    for number, hour, body in [(1, 1, "a"), (2, 5, "a"), (3, 6, "a")]:
+        FJ.apply_payloads(store, spark.createDataFrame([payload(number, hour, body)], PAYLOAD_SCHEMA))
+    assert len(os.listdir(tmp_path / "posts")) == 1 and len(os.listdir(tmp_path / "marks")) == 2
+    # This payload is newer than the stored text, but older than the last poll that confirmed it.
+    FJ.apply_payloads(store, spark.createDataFrame([payload(4, 4, "late")], PAYLOAD_SCHEMA))
+    assert store.posts().first()["body"] == "a" and len(os.listdir(tmp_path / "posts")) == 1
+    FJ.apply_payloads(store, spark.createDataFrame([payload(5, 7, "new"), payload(1, 1, "a")], PAYLOAD_SCHEMA))
+    assert store.posts().first()["body"] == "new" and store.table().first()["source_payload_id"] == 5
+    assert [r["id"] for r in store.audit_log().orderBy("id").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_very_long_text_is_no_broken_json(spark):
     row = spark.range(1).select(F.concat(F.lit('[{"id": 1, "title": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}]'))
                                 .alias("payload"))
