@@ -45,8 +45,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def long_tokens(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, bool]]:
     """(start, end, labelled): tokens of 20 characters or more; labelled if in a span of a fixed pattern."""
+    at = reach = 0
     for m in TOKEN.finditer(text):
-        yield m.start(), m.end(), any(s < m.end() and m.start() < e for s, _, e in spans)
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        yield m.start(), m.end(), m.start() < reach
 
 
 def transitions(token: str) -> np.ndarray:
@@ -96,7 +100,8 @@ def log_ratios(totals: np.ndarray) -> np.ndarray:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``: an array of (kind, start, end), by start, in characters, end exclusive.
 
-    Kinds are assign, access, hex and random. A null text has none.
+    Kinds are assign, access, hex and random. A null text has none, and a line of
+    one repeated character is not random.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(count_transitions(docs)))
 
@@ -106,7 +111,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         for text in texts:
             spans = pattern_spans(text) if text else []
             more = [(start, 3, end) for start, end, labelled in long_tokens(text or "", spans)
-                    if not labelled and ratios.value[transitions(text[start:end])].mean() > MIN_RATIO]
+                    if not labelled and len(set(text[start:end])) > 1 and ratios.value[transitions(text[start:end])].mean() > MIN_RATIO]
             rows.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans + more)])
         return pd.Series(rows)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -16,14 +17,31 @@ from starfeed.llm.tables import read_corpus, running_totals, store
 #: Splits text into the pieces that the byte-pair ranks are applied to.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: Longer runs of white space exhaust the stack of the splitting pattern, so they are split off first.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 @lru_cache(maxsize=1)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer whose rank file has the content ``ranks``."""
+def encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The tokenizer whose rank file has the content ``ranks``, and one that takes each text as a single piece."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=PIECES, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    known = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tuple(tiktoken.Encoding("corpus", pat_str=pattern, special_tokens={}, mergeable_ranks=known)
+                 for pattern in (PIECES, r"(?s:.+)"))
+
+
+def count_tokens(text: str, whole: tiktoken.Encoding, single: tiktoken.Encoding) -> int:
+    """Number of tokens of ``text``, also with white space of any length.
+
+    The last character of white space before a word may belong to the word; all
+    before it is one piece.
+    """
+    total, done = 0, 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(whole.encode_ordinary(text[done:run.start()])) + len(single.encode_ordinary(text[run.start():end]))
+        done = end
+    return total + len(whole.encode_ordinary(text[done:]))
 
 
 def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
@@ -33,8 +51,8 @@ def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoder(ranks.value).encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        encodings = encoders(ranks.value)
+        return pd.Series([count_tokens(t, *encodings) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 

@@ -6,11 +6,13 @@ import base64
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starfeed.llm import token_counts
 from starfeed.llm.search import nearest_embeddings
 from starfeed.llm.tables import BlockedBloom
 from starfeed.llm.token_counts import length_histogram, token_count
@@ -103,7 +105,17 @@ def test_tokens_are_counted_with_the_given_vocabulary(spark, tmp_path):
     ranks = [bytes([b]) for b in range(256)] + [b"ab", b"abc"]
     file = tmp_path / "ranks"
     file.write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(ranks)))
-    texts = ["abc", "abab", "", None, "é", "x" * 100_000, " " * 100_000]
+    texts = ["abc", "abab", "", None, "é", "x" * 100_000, " " * 100_000, "a" + "\n" * 2_000_000 + "abc"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r[0] for r in docs.select(token_count(spark, docs["text"], os.fspath(file))).collect()]
-    assert got == [1, 2, 0, 0, 2, 100_000, 100_000]
+    assert got == [1, 2, 0, 0, 2, 100_000, 100_000, 2_000_002]
+
+
+def test_long_white_space_is_split_as_the_pattern_does(monkeypatch):
+    monkeypatch.setattr(token_counts, "LONG_BLANK", re.compile(token_counts.LONG_BLANK.pattern.replace("10000", "3")))
+    ranks = [bytes([b]) for b in range(256)] + [b"  ", b"    ", b" a", b"\n\n", b"\n "]
+    encodings = token_counts.encoders(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(ranks)))
+    rng, parts = random.Random(1), ["a", "b1", " ", "   ", "\n", "\t", "!", "     ", "\n\n\n\n", "\u3000", "é", "'s", "\x1c", "\x85"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert token_counts.count_tokens(text, *encodings) == len(encodings[0].encode_ordinary(text))

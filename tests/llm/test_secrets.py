@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
-from starfeed.llm.secrets import find_secrets, secret_scan
+from starfeed.llm.secrets import find_secrets, long_tokens, pattern_spans, secret_scan
 
 HEX = "0123456789abcdef"
 KINDS = {"assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -52,3 +53,22 @@ def test_random_strings_are_told_from_identifiers(spark):
     found = find_secrets(docs).where("doc_id = 1000").first()["secrets"]
     assert [tuple(s) for s in found] == [("random", 4, 44)]
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_labels_equal_a_comparison_with_every_span():
+    rng = random.Random(3)
+    for _ in range(300):
+        text = " ".join(rng.choice(["a" * 25, "b" * 19, "token=" + "c" * 30, "0a" * 17, "x"]) for _ in range(rng.randint(0, 12)))
+        spans = pattern_spans(text)
+        tokens = list(long_tokens(text, spans))
+        assert [t[2] for t in tokens] == [any(s < end and start < e for s, _, e in spans) for start, end, _ in tokens]
+
+
+def test_many_secrets_in_one_text_and_separator_lines(spark):
+    rng = random.Random(5)
+    many = " ".join("".join(rng.choice(HEX) for _ in range(40)) for _ in range(20_000))
+    docs = spark.createDataFrame([(many,), ("-" * 60 + " " + "=" * 60 + " " + "0" * 25,)], "text string")
+    start = time.monotonic()
+    found = {r["text"][:1]: [s["kind"] for s in r["secrets"]] for r in find_secrets(docs).collect()}
+    assert found == {many[0]: ["hex"] * 20_000, "-": []}
+    assert time.monotonic() - start < 30
