@@ -47,6 +47,27 @@ def tree_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
                     F.when(F.col("Path").isNotNull(), F.size("Path") - 1).cast("int").alias("Depth"), "Path"))
 
 
+def paths_beside_loops(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+    """:func:`tree_paths`, with every node on a reporting loop taken as a root.
+
+    So nodes below a loop have a path too, and only what reports through the
+    loop is cut. A pointer that jumps as many steps as there are nodes without a
+    path ends on a loop, and every node of a loop is such an end.
+    """
+    paths = tree_paths(nodes, key, parent)
+    lost = nodes.join(paths.where("Path IS NULL").select(key), key)
+    steps = lost.count()
+    if not steps:
+        return paths
+    jumps = lost.select(F.col(key).alias("node"), F.col(parent).alias("anc")).checkpoint()
+    for _ in range(steps.bit_length()):
+        further = jumps.select(F.col("node").alias("anc"), F.col("anc").alias("next"))
+        jumps = jumps.join(further, "anc").select("node", F.col("next").alias("anc")).checkpoint()
+    on_loop = jumps.select(F.col("anc").alias(key)).distinct().withColumn("_looped", F.lit(True))
+    cut = nodes.join(on_loop, key, "left").withColumn(parent, F.when(F.col("_looped").isNull(), F.col(parent)))
+    return tree_paths(cut, key, parent)
+
+
 def subtree_totals(paths: DataFrame, key: str, own: DataFrame, value: str) -> DataFrame:
     """Per node: its ``value``, the sum over itself and every node below it, and the number below it.
 

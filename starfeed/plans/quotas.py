@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starfeed.functions import bands as B
 from starfeed.functions import dates as D
 from starfeed.functions.numeric import percent_half_up
-from starfeed.operators.hierarchy import subtree_totals, tree_paths
+from starfeed.operators.hierarchy import paths_beside_loops, subtree_totals, tree_paths
 from starfeed.operators.preagg import money_total, sum_by_key
 
 
@@ -163,9 +163,12 @@ def employee_hierarchy_paths(dim_employee: DataFrame) -> DataFrame:
 
 
 def quota_rollup_by_manager_tree(fact_sales_quota: DataFrame, dim_employee: DataFrame) -> DataFrame:
-    """Quota per employee plus that of everyone below them, and the size of that team."""
-    paths = tree_paths(dim_employee.select("EmployeeKey", "ParentEmployeeKey"), "EmployeeKey",
-                       "ParentEmployeeKey")
+    """Quota per employee plus that of everyone below them, and the size of that team.
+
+    Nobody counts through a reporting loop; teams below or beside one count as usual.
+    """
+    paths = paths_beside_loops(dim_employee.select("EmployeeKey", "ParentEmployeeKey"), "EmployeeKey",
+                               "ParentEmployeeKey")
     totals = subtree_totals(paths, "EmployeeKey", _per_employee(fact_sales_quota), "q")
     return (totals.select("EmployeeKey", F.col("q").cast("decimal(29,4)").alias("OwnQuota"),
                           F.col("team_total").cast("decimal(29,4)").alias("TeamQuota"),

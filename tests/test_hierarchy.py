@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starfeed.operators.hierarchy import subtree_totals, tree_paths
+from starfeed.operators.hierarchy import paths_beside_loops, subtree_totals, tree_paths
 
 
 def test_loops_and_long_chains_are_walked_in_few_steps(spark):
@@ -19,3 +19,13 @@ def test_loops_and_long_chains_are_walked_in_few_steps(spark):
     own = nodes.selectExpr("k", "cast(1 as decimal(19,4)) AS v").where("k <> 5")
     totals = {r["k"]: (r["team_total"], r["team_size"]) for r in subtree_totals(paths, "k", own, "v").collect()}
     assert totals[0] == (4999, 4999) and totals[5] == (994, 994) and totals[999] == (1, 0) and totals[2000] == (1, 0)
+
+
+def test_teams_below_a_loop_are_counted(spark):
+    parents = {1: 2, 2: 1, 3: 2, 4: 3, 5: 4, 6: 6, 7: 6, 8: None, 9: 8, 10: 12, 11: 10, 12: 11}
+    nodes = spark.createDataFrame(list(parents.items()), "k long, p long")
+    own = nodes.selectExpr("k", "cast(k as decimal(19,4)) AS v")
+    totals = {r["k"]: (r["team_total"], r["team_size"])
+              for r in subtree_totals(paths_beside_loops(nodes, "k", "p"), "k", own, "v").collect()}
+    assert totals == {1: (1, 0), 2: (14, 3), 3: (12, 2), 4: (9, 1), 5: (5, 0), 6: (13, 1), 7: (7, 0), 8: (17, 1), 9: (9, 0),
+                      10: (10, 0), 11: (11, 0), 12: (12, 0)}
