@@ -1,8 +1,9 @@
-"""Warehouse jobs that write tables: the calendar, the whole report suite and clean fact tables."""
+"""Warehouse jobs that write tables: the calendar, the whole report suite, clean fact tables and column profiles."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from starfeed.jobs import reports
 from starfeed.plans import clean
 from starfeed.plans.calendar import CALENDAR_COLUMNS
+from starfeed.plans.profile import profile_columns
 from starfeed.session import new_work_folder
 from starfeed.sources.schemas import WAREHOUSE_SCHEMAS
-from starfeed.sources.warehouse import Warehouse, table_path
+from starfeed.sources.warehouse import Warehouse, read_table, table_path
 
 
 def calendar_build(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
@@ -137,3 +139,11 @@ def warehouse_clean_load(spark: SparkSession, base_dir: str, location: str | Non
         counts = list(pool.map(load, clean.CLEANED_FACTS))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, copies_removed bigint, "
                                          "rows_quarantined bigint, rows_loaded bigint")
+
+
+def warehouse_profile(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Profile every column of the extracts and landed payloads; written to ``location``, which is returned."""
+    target = location or (new_work_folder(spark, "profile") + "/columns")
+    profiles = [profile_columns(read_table(spark, base_dir, name), name) for name in [*WAREHOUSE_SCHEMAS, "post_payloads"]]
+    reduce(DataFrame.unionByName, profiles).write.parquet(target)
+    return spark.read.parquet(target).orderBy("table_name", "column_name")
