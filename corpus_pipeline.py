@@ -13,6 +13,14 @@ from starfeed.llm.tables import read_corpus, store
 from starfeed.llm.toxicity import without_toxic
 
 
+def with_new_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if there is such a column, no larger than the text."""
+    length = F.char_length("text").cast("long")
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.when(F.col("n_chars") > length, length).otherwise(F.col("n_chars")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not likely toxic."""
     return without_toxic(docs, read_corpus(spark, sf_dir, "labels"))
@@ -25,13 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark text; ``n_chars`` follows where passages were cut out."""
-    left, length = without_contaminated(docs, read_corpus(spark, sf_dir, "benchmark")), F.char_length("text").cast("long")
-    return left.withColumn("n_chars", F.when(F.col("n_chars") > length, length).otherwise(F.col("n_chars")))
+    return with_new_length(without_contaminated(docs, read_corpus(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources uses them; one of each source may be cut."""
-    return mix_sources(docs).withColumn("n_chars", F.least("n_chars", F.char_length("text").cast("long")))
+    return with_new_length(mix_sources(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

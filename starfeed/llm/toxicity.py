@@ -78,8 +78,10 @@ def with_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame,
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that are more likely toxic than not."""
-    return with_toxicity(docs, docs, labels).where(F.col("toxicity") < limit).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without the documents that are more likely toxic than not; a column ``toxicity`` of theirs is kept."""
+    own = docs.withColumnRenamed("toxicity", "_own_toxicity")
+    clean = with_toxicity(own, own, labels).where(F.col("toxicity") < limit)
+    return clean.drop("toxicity").withColumnRenamed("_own_toxicity", "toxicity").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
