@@ -11,8 +11,9 @@ the part of coordinates on which two signatures agree estimates the similarity.
 3. In each posting list, every node is compared with the list's most typical
    node. In a family of copies this finds nearly all links with one comparison
    for each member, where all pairs would grow with the square of the family.
-4. Nodes of one list that are still in different groups are compared with each
-   other, unless the shingles that only one of them has rule a link out.
+4. Nodes of lists that still hold different groups are compared with each other
+   where they share one of their rarest shingles. Form letters, which differ in
+   little but are not linked, have enough shingles of their own to share none.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -150,31 +151,52 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles by which a node (node, component, shingles) can be found: shingle, node, component, n, at, few.
+
+    ``n`` is the size of the node's set and ``at`` the number of its shingles that
+    fewer nodes hold. Linked nodes share one of the rarest shingles of each: of the
+    smaller set, the few marked ``few`` suffice. Shingles of one node only are counted, not listed.
+    """
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    own = each.join(shared, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("common"))
+    differing = F.col("n") * (100 - MIN_SIMILARITY)
+    ranked = (sets.select("node", "component", F.size("shingles").alias("n")).join(own, "node")
+              .withColumn("single", F.col("n") - F.size("common")))
+    listed = F.greatest(F.lit(0), F.floor(differing / 100).cast("int") + 1 - F.col("single"))
+    return (ranked.select("node", "component", "n", "single", F.posexplode(F.slice("common", F.lit(1), listed)).alias("pos", "held"))
+            .withColumn("at", F.col("single") + F.col("pos"))
+            .select("held.shingle", "node", "component", "n", "at", (F.col("at") * (100 + MIN_SIMILARITY) <= differing).alias("few")))
+
+
 def unlinked_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of one posting list that are in different groups and may still be linked.
+    """Pairs of nodes in different groups that may still be linked.
 
-    A shingle that no other node of these lists has is in no intersection, which
-    bounds the similarity of its node with any other.
+    Only nodes of posting lists that hold several groups are compared, and only
+    those that share one of their rarest shingles. Under each shingle, the members
+    of its largest group meet the other nodes but not each other.
     """
-    placed = lists.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = lists.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = store(placed.join(mixed.select("key"), "key"), "unlinked")
-    open_sets = sets.join(placed.select("node").distinct(), "node").select("node", "shingles")
-    single = (open_sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-              .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
-              .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
-    sizes = (open_sets.select("node", F.size("shingles").alias("n")).join(single, "node", "left")
-             .select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-             .where(F.col("common") * 100 >= F.col("n") * MIN_SIMILARITY))
-    keys = placed.groupBy("node").agg(F.collect_list("key").alias("keys"))
-    rows = store(placed.join(sizes, "node").join(keys, "node"), "unlinked")
-    a, b = (rows.select("key", *[F.col(c).alias(c + side) for c in ("node", "component", "n", "common", "keys")])
-            for side in ("_a", "_b"))
-    most = F.least("common_a", "common_b")
-    possible = most * 100 >= (F.col("n_a") + F.col("n_b") - most) * MIN_SIMILARITY
-    first = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
-    return (a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & possible & first)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    unlinked = placed.join(mixed.select("key"), "key").select("node", "component").distinct()
+    rare = store(rarest_shingles(store(sets.select("node", "shingles").join(unlinked, "node"), "unlinked")), "rarest-shingles")
+    groups = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members")).groupBy("shingle")
+              .agg(F.max(F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    rows = store(rare.join(groups, "shingle").withColumn("main", F.col("component") == F.col("largest.component"))
+                 .drop("largest", "groups"), "rarest-shingles")
+
+    def meeting(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        a, b = (df.select("shingle", *[F.col(c).alias(c + side) for c in ("node", "component", "n", "at")])
+                for df, side in ((smaller.where("few"), "_a"), (larger, "_b")))
+        most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+        possible = most * (100 + MIN_SIMILARITY) >= (F.col("n_a") + F.col("n_b")) * MIN_SIMILARITY
+        in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
+        return (a.join(b, "shingle").where((F.col("component_a") != F.col("component_b")) & in_order & possible)
+                .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+
+    others = rows.where("NOT main")
+    return meeting(others, rows).union(meeting(rows.where("main"), others)).distinct()
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
 from starfeed.llm.near_duplicates import duplicate_groups, without_near_duplicates
+from tests.llm.conftest import prose
 
 
 def shingle_set(text):
@@ -36,6 +38,18 @@ def test_groups_are_those_of_all_pairs(corpus, corpus_rows):
     assert len({c for _, c, _ in got.values()}) < len(got) - 20
 
 
+def test_form_letters_near_the_limit(spark):
+    """Letters around one text whose own parts are unique, or shared by some, and leave them just above or below the limit."""
+    rng = random.Random(6)
+    start, middle, end = (prose(rng, 60) for _ in range(3))
+    regions = [prose(rng, 9) for _ in range(4)]
+    rows = [(i, f"{start} {prose(rng, rng.randint(1, 14))} {middle} {rng.choice(regions)} {end}") for i in range(150)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"])
+           for r in duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows)
+    assert 1 < len({c for _, c, _ in got.values()}) < len(rows)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(corpus, corpus_rows, with_clashing_columns):
     docs = with_clashing_columns(corpus)
     left = without_near_duplicates(docs)
