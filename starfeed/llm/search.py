@@ -3,6 +3,7 @@
 Vectors are treated as documents whose terms are the dimensions. Rows are dealt
 into blocks of bounded size; each block of queries meets each block of
 candidates in a group of its own, and the best scores of the blocks are merged.
+Integers are multiplied as doubles wherever all sums are exact in them.
 """
 
 from __future__ import annotations
@@ -14,36 +15,46 @@ from pyspark.sql import functions as F
 
 from starfeed.llm.tables import read_corpus, store
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
-SEEDS, PROBED_AT_ONCE = 512, 8
+QUERY_BLOCK = CANDIDATE_BLOCK = 16_384
+#: Candidates that are scored in full first, for a threshold.
+SEEDS = 512
 
 
-def max_score(ids: np.ndarray, postings: np.ndarray, query_id: int, query: np.ndarray,
-              k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of the ``k`` candidates with the largest inner product; ties go to smaller ids.
+class Postings:
+    """A block of candidates, by term, with the bounds of each term.
 
-    ``postings`` has a row for each term and a column for each candidate. The
-    first candidates, scored in full, give a threshold. Terms are essential
-    until the bounds of all later ones stay below the threshold; their postings
-    are traversed whole. The others are probed only for candidates that can
-    still reach the threshold.
+    The terms with the largest components come first, so that the essential
+    terms of a query are one contiguous range of postings.
     """
-    bounds = np.maximum(query * postings.max(axis=1), query * postings.min(axis=1))
-    terms = np.argsort(-bounds, kind="stable")
-    rest = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)
-    alive = np.flatnonzero(ids != query_id)
-    seeds = query @ postings[:, alive[:SEEDS]]
-    threshold = np.partition(seeds, -k)[-k] if len(seeds) >= k else np.iinfo(np.int64).min
-    below = np.flatnonzero(rest < threshold)
-    split = int(below[0]) if len(below) else len(terms)
-    scores = (query[terms[:split]] @ postings[terms[:split]])[alive]
-    for start in range(split, len(terms), PROBED_AT_ONCE):
-        competitive = scores + rest[start] >= threshold
-        alive, scores = alive[competitive], scores[competitive]
-        probed = terms[start:start + PROBED_AT_ONCE]
-        scores = scores + query[probed] @ postings[np.ix_(probed, alive)]
-    best = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive][best], scores[best]
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        highs, lows = vectors.max(axis=0), vectors.min(axis=0)
+        self.ids, self.terms = ids, np.argsort(-np.maximum(highs, -lows), kind="stable")
+        self.highs, self.lows = highs[self.terms], lows[self.terms]
+        self.values = np.ascontiguousarray(vectors[:, self.terms].T)
+
+    def max_score(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the ``k`` candidates with the largest inner product; ties go to smaller ids.
+
+        Terms are essential until the bounds of all later ones together stay
+        below the threshold; their postings are traversed whole. The others are
+        probed only for candidates that can still reach the threshold.
+        """
+        query = query[self.terms]
+        seeds = (query @ self.values[:, :SEEDS])[self.ids[:SEEDS] != query_id]
+        threshold = np.partition(seeds, -k)[-k] if len(seeds) >= k else -np.inf
+        bounds = np.maximum(query * self.highs, query * self.lows)
+        rest = np.append(np.cumsum(bounds[::-1])[::-1], 0)
+        below = np.flatnonzero(rest < threshold)
+        split = below[0] if len(below) else len(query)
+        scores = query[:split] @ self.values[:split]
+        competitive = np.flatnonzero((scores + rest[split] >= threshold) & (self.ids != query_id))
+        scores = scores[competitive] + query[split:] @ self.values[split:, competitive]
+        if len(scores) > k:
+            top = scores >= np.partition(scores, -k)[-k]
+            competitive, scores = competitive[top], scores[top]
+        best = np.lexsort((self.ids[competitive], -scores))[:k]
+        return self.ids[competitive][best], scores[best].astype(np.int64)
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -72,10 +83,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         found = []
         if len(left) and len(right):
             width = max(left["vector"].map(len).max(), right["vector"].map(len).max())
-            wanted, ids = _matrix(left["vector"], width), right["id"].to_numpy()
-            postings = np.ascontiguousarray(_matrix(right["vector"], width).T)
+            wanted, vectors = _matrix(left["vector"], width), _matrix(right["vector"], width)
+            if width * float(np.abs(wanted).max(initial=1)) * float(np.abs(vectors).max(initial=1)) < 2 ** 53:
+                wanted, vectors = wanted.astype(float), vectors.astype(float)
+            postings = Postings(right["id"].to_numpy(), vectors)
             for query_id, query in zip(left["id"], wanted):
-                best, scores = max_score(ids, postings, query_id, query, k)
+                best, scores = postings.max_score(query_id, query, k)
                 found.append(pd.DataFrame({"query_id": query_id, "id": best, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
 

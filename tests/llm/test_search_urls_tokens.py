@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starfeed.llm import token_counts
-from starfeed.llm.search import nearest_embeddings
+from starfeed.llm import search, token_counts
+from starfeed.llm.search import nearest_embeddings, top_k
 from starfeed.llm.tables import BlockedBloom
 from starfeed.llm.token_counts import length_histogram, token_count
 from starfeed.llm.urls import on_list, page_verdicts
@@ -39,6 +39,19 @@ def test_top_five_are_those_of_all_pairs(spark, tmp_path):
     assert len(got) == len(expected)
 
 
+@pytest.mark.parametrize("largest", [3, 1 << 29])
+def test_blocks_and_sums_beyond_doubles(spark, monkeypatch, largest):
+    monkeypatch.setattr(search, "QUERY_BLOCK", 9)
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", 70)
+    monkeypatch.setattr(search, "SEEDS", 20)
+    vectors = np.random.default_rng(4).integers(-largest, largest, (400, 6)) // [1, 1, 1, 2, 3, 3]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<long>")
+    expected = {(q, rank): (i, -s) for q in range(0, 400, 20) for rank, (s, i) in enumerate(
+        sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:4], 1)}
+    got = top_k(table.where("id % 20 = 0"), table, 4).collect()
+    assert {(r["query_id"], r["rank"]): (r["id"], r["score"]) for r in got} == expected
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://a.COM/x?y#z", "a.com", "/x", "com/", "allow"), ("https://example.com/en/1", "example.com", "/en/1", "example.com/en/", "block"),
     ("x://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", "allow"), ("http://a.com", "a.com", "", None, "allow"),
