@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfeed.llm.tables import read_corpus, store
@@ -54,27 +54,31 @@ def with_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame,
     """``docs`` with ``toxicity``, the calibrated probability of label 1.
 
     At most ``max_labels`` labels that are not held out are used, chosen by a
-    hash of their id; a quarter of them calibrates the trees fitted on the rest.
-    Every text gets a score, null and empty ones too. With labels of one kind
-    only, all documents get the share of toxic labels.
+    hash of their id; a quarter of each kind calibrates the word list and trees
+    learned from the rest. Every text gets a score, null and empty ones too.
+    With fewer than two labels of either kind, all documents get the share of
+    toxic labels.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
-    sample = store(labelled_docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
-    learned = learn_lexicon(sample)
-    rows = store(sample.select("label", (F.abs(F.xxhash64("doc_id", F.lit(1))) % 4 == 0).alias("calibrates"),
-                               features(F.col("text"), learned).alias("features")), "features")
-    kinds = {(r["label"], r["calibrates"]) for r in rows.select("label", "calibrates").distinct().collect()}
-    if len(kinds) < 4:
-        share = rows.agg(F.avg("label")).first()[0] or 0.0
+    in_kind = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    sample = store(labelled_docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .withColumn("calibrates", in_kind % 4 == 2), "labelled")
+    kinds = sample.select("label", "calibrates").distinct().count()
+    if kinds < 4:
+        share = sample.agg(F.avg("label")).first()[0] or 0.0
         return docs.withColumn("toxicity", F.lit(float(share)))
+    learned = learn_lexicon(sample.where("NOT calibrates"))
+    rows = store(sample.select("label", "calibrates", features(F.col("text"), learned).alias("features")), "features")
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=3).fit(rows.where("NOT calibrates"))
-    margin = trees.transform(rows.where("calibrates")).select("label", F.col("rawPrediction").alias("margin"))
-    scale = IsotonicRegression(featuresCol="margin", featureIndex=1, predictionCol="toxicity").fit(margin)
+    margin = vector_to_array("rawPrediction")[1].alias("margin")
+    steps = (trees.transform(rows.where("calibrates")).select("label", margin).groupBy("margin")
+             .agg(F.avg("label").alias("label"), F.count("label").cast("double").alias("labels")))
+    scale = IsotonicRegression(featuresCol="margin", weightCol="labels", predictionCol="toxicity").fit(steps)
     whole = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "toxicity"]).alias("_row"))
     scored = trees.transform(whole.select("_row", features(F.col("text"), learned).alias("features")))
-    return scale.transform(scored.select("_row", F.col("rawPrediction").alias("margin"))).select("_row.*", "toxicity")
+    return scale.transform(scored.select("_row", margin)).select("_row.*", "toxicity")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:

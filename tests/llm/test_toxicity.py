@@ -45,6 +45,19 @@ def test_columns_stay_and_few_labels_give_their_share(spark, corpus, with_clashi
     assert without_toxic(docs.limit(0), labels).count() == 0
 
 
+def test_a_few_labels_of_each_kind_fit_a_model(spark):
+    """Eight toxic labels among 400 are split between fitting and calibration, whatever their ids are."""
+    rng = random.Random(5)
+    insult = " you idiot, you moron"
+    for first in (0, 1000):
+        toxic = [i for i in range(first, first + 400) if zlib.crc32(str(i).encode()) % 5][:8]
+        docs = spark.createDataFrame([(i, prose(rng, 30) + (insult if i in toxic else "")) for i in range(first, first + 400)],
+                                     "doc_id long, text string")
+        labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(first, first + 400)], "doc_id long, toxic int")
+        scores = {r["doc_id"]: r["toxicity"] for r in with_toxicity(docs, docs, labels).collect()}
+        assert min(scores[i] for i in toxic) > 0.5 > max(s for i, s in scores.items() if i not in toxic)
+
+
 def test_disguised_insults_and_near_pronouns_count():
     sets = frozenset([b"idiot"]), {}, frozenset([b"you"])
     plain, disguised = text_features("You idiot", *sets), text_features("an 1d10t", *sets)
