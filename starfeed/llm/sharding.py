@@ -64,6 +64,8 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``docs`` with its ``shard``.
 
     Null texts count one byte. Equal rows take one place, so they share a shard.
+    An input column named ``shard`` is kept as ``input_shard``, or with more
+    ``input_`` before it if that name is taken.
     """
     rows = ordered(store(with_place(docs).select("_size", "_hash", "_tie"), "shard-places"))
     starts = first_rows(rows, shards)
@@ -75,7 +77,11 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         if s in place:
             h, t = place[s]
             shard = shard + ((F.col("_hash") > h) | ((F.col("_hash") == h) & (F.col("_tie") >= t))).cast("int")
-    return with_place(docs).withColumn("shard", shard).drop("_size", "_hash", "_tie")
+    taken, earlier = {c.lower() for c in docs.columns}, "input_shard"
+    while earlier in taken:
+        earlier = "input_" + earlier
+    own = F.struct(*[F.col(f"`{c}`").alias(earlier if c.lower() == "shard" else c) for c in docs.columns]).alias("_row")
+    return with_place(docs.select("doc_id", "text", own)).select("_row.*", shard.alias("shard"))
 
 
 def byte_shards(spark: SparkSession, base_dir: str, shards: int = 16) -> DataFrame:

@@ -84,6 +84,14 @@ def test_small_and_empty_tables_can_be_sharded(corpus, with_clashing_columns):
     assert {r["shard"] for r in shard_documents(docs.limit(3)).collect()} <= set(range(16))
 
 
+def test_an_input_column_named_shard_is_kept(spark):
+    docs = spark.createDataFrame([(1, "a", 70, 8, 9), (2, "b", 71, 8, 9)], "doc_id long, text string, Shard int, input_shard int, _size int")
+    result = shard_documents(docs, 2)
+    assert result.columns == ["doc_id", "text", "input_input_shard", "input_shard", "_size", "shard"]
+    assert sorted(tuple(r)[:5] for r in result.collect()) == [(1, "a", 70, 8, 9), (2, "b", 71, 8, 9)]
+    assert {r["shard"] for r in result.collect()} == {0, 1}
+
+
 def test_running_totals_cross_partitions(spark):
     rows = spark.range(5000).selectExpr("id % 7 AS a", "id", "id % 5 AS v")
     total = 0
