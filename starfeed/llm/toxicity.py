@@ -63,8 +63,9 @@ def with_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame,
               .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
     in_kind = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
-    sample = store(labelled_docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                   .withColumn("calibrates", in_kind % 4 == 2), "labelled")
+    sample = store(labelled_docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+    parts = sample.select("doc_id", "label").distinct().select("doc_id", (in_kind % 4 == 2).alias("calibrates"))
+    sample = sample.join(F.broadcast(parts), "doc_id")
     kinds = sample.select("label", "calibrates").distinct().count()
     if kinds < 4:
         share = sample.agg(F.avg("label")).first()[0] or 0.0
