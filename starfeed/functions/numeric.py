@@ -29,7 +29,7 @@ def ratio_half_up(numerator: Column, denominator: Column, precision: int, scale:
     Here the quotient is formed from an exact integer remainder instead, so the
     single rounding step is applied to the true ratio. The numerator must not
     carry more than ``scale`` decimals. The result is ``decimal(precision, scale)``;
-    null when the denominator is 0 or null.
+    null when the denominator is 0 or null, or when the ratio is too large for that type.
     """
     factor = F.lit(Decimal(10) ** scale)
     num = numerator.cast("decimal(38,4)") * factor
@@ -38,14 +38,14 @@ def ratio_half_up(numerator: Column, denominator: Column, precision: int, scale:
     quotient = ((num - rem) / den).cast("decimal(38,0)")
     away = F.signum(num) * F.signum(den)
     bump = F.when(F.abs(rem) * 2 >= F.abs(den), away.cast("decimal(38,0)")).otherwise(F.lit(Decimal(0)))
-    units = (quotient + bump).cast(f"decimal({precision},0)")
+    units = (quotient + bump).try_cast(f"decimal({precision},0)")
     return (units * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
 
 
 def percent_half_up(part: Column, whole: Column) -> Column:
     """``part * 100 / whole`` of two money amounts, as ``decimal(20,2)`` rounded half away from zero.
 
-    Null when either amount is null or ``whole`` is 0.
+    Null when either amount is null, ``whole`` is 0 or the percentage does not fit.
     """
     return ratio_half_up(part.cast("decimal(32,4)") * 1_000_000, whole.cast("decimal(32,4)") * 10_000, 20, 2)
 

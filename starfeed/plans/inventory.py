@@ -69,6 +69,8 @@ def inventory_safety_stock(fact_product_inventory: DataFrame, dim_product: DataF
     The ratio is compared unrounded and exactly (integer cross-multiplication),
     then rounded half up to two decimals for display, so 99.996 shows as
     100.00 yet is labelled nearing. Zero or null safety stock drops the group.
+    A ratio of 100 million percent or more does not fit its column: it shows as
+    null, and its row comes first.
     """
     joined = _balance_by_product(fact_product_inventory).join(
         dim_product.select("ProductKey", "EnglishProductName", "SafetyStockLevel"), "ProductKey")
@@ -89,7 +91,7 @@ def inventory_safety_stock(fact_product_inventory: DataFrame, dim_product: DataF
         ratio_half_up(scaled, ssl, 10, 2).alias("PctOfSafetyStock"),
         F.when(reaches(Decimal(100)), "EXCEEDS Stock Level").otherwise("Nearing Stock Level")
         .alias("StockStatus"))
-        .orderBy(F.col("PctOfSafetyStock").desc(), "EnglishProductName", "SafetyStockLevel"))
+        .orderBy(F.col("PctOfSafetyStock").desc_nulls_first(), "EnglishProductName", "SafetyStockLevel"))
 
 
 def inventory_top_finished_goods(fact_product_inventory: DataFrame, dim_product: DataFrame,
@@ -137,9 +139,9 @@ WITH g AS (
   FROM fact_product_inventory f JOIN dim_product p ON f.ProductKey = p.ProductKey
   GROUP BY 1, 2)
 SELECT EnglishProductName, SafetyStockLevel, b AS CurrentUnitsBalance,
-       CAST(CAST(sign(b) * sign(SafetyStockLevel) * ((2 * abs(b::HUGEINT * 10000) + abs(SafetyStockLevel))
-                 // (2 * abs(SafetyStockLevel))) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2))
-            AS DECIMAL(10,2)) AS PctOfSafetyStock,
+       TRY_CAST(CAST(sign(b) * sign(SafetyStockLevel) * ((2 * abs(b::HUGEINT * 10000) + abs(SafetyStockLevel))
+                     // (2 * abs(SafetyStockLevel))) AS DECIMAL(35,0)) * CAST(0.01 AS DECIMAL(3,2))
+                AS DECIMAL(10,2)) AS PctOfSafetyStock,
        CASE WHEN b::HUGEINT * 100 * sign(SafetyStockLevel) >= 100 * abs(SafetyStockLevel)
             THEN 'EXCEEDS Stock Level' ELSE 'Nearing Stock Level' END AS StockStatus
 FROM g

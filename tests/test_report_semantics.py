@@ -112,6 +112,16 @@ def test_safety_stock_compares_unrounded_ratio(spark):
                    "p4": (Decimal("80.00"), "Nearing Stock Level")}
 
 
+def test_safety_stock_ratio_too_large_for_its_column_is_null(spark):
+    prods = table(spark, "dim_product", [dict(ProductKey=i, EnglishProductName=n, SafetyStockLevel=3)
+                                         for i, n in enumerate(["fits", "too large"])])
+    inv = table(spark, "fact_product_inventory", [dict(ProductKey=0, UnitsBalance=2_999_999)]
+                + [dict(ProductKey=1, UnitsBalance=1_000_000)] * 3)
+    assert [tuple(r) for r in inventory.inventory_safety_stock(inv, prods).collect()] == [
+        ("too large", 3, 3_000_000, None, "EXCEEDS Stock Level"),
+        ("fits", 3, 2_999_999, Decimal("99999966.67"), "EXCEEDS Stock Level")]
+
+
 def test_balances_sum_over_all_dates_but_value_at_date_picks_one(spark):
     prod = table(spark, "dim_product", [dict(ProductKey=1, EnglishProductName="p", FinishedGoodsFlag=True,
                                              SafetyStockLevel=1)])
