@@ -14,6 +14,8 @@ from starfeed.jobs import warehouse as W
 from starfeed.plans import clean, feed
 from starfeed.plans.integrity import DIMENSION_KEYS
 from starfeed.plans.posts import store_reconcile
+from starfeed.sources.schemas import WAREHOUSE_SCHEMAS
+from starfeed.sources.warehouse import table_path
 
 
 def rows(df):
@@ -39,6 +41,19 @@ def test_report_suite_writes_every_report(spark, tmp_path):
         assert spark.read.parquet(location).count() == n == W.SUITE[name](spark, base).count(), name
 
 
+def test_report_suite_goes_on_when_a_ratio_does_not_fit_its_column(spark, tmp_path, monkeypatch):
+    base = str(tmp_path / "warehouse")
+    rows_of = {"dim_product": dict(ProductKey=1, EnglishProductName="p", SafetyStockLevel=1),
+               "fact_product_inventory": dict(ProductKey=1, UnitsBalance=2_000_000)}
+    for name, row in rows_of.items():
+        schema = WAREHOUSE_SCHEMAS[name]
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.parquet(table_path(base, name))
+    suite = {name: W.SUITE[name] for name in ("inventory_safety_stock", "inventory_slowest_movers")}
+    monkeypatch.setattr(W, "SUITE", suite)
+    summary = W.warehouse_reports_run(spark, base, location=str(tmp_path / "reports")).collect()
+    assert {r["report"]: r["rows"] for r in summary} == dict.fromkeys(suite, 1)
+
+
 def test_quarantine_holds_the_bad_elements(spark, tmp_path):
     base = data_dir("odd")
     target = str(tmp_path / "bad_records")
