@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfeed.functions import dates as D
+from starfeed.operators.copies import count_copies
 from starfeed.plans.integrity import DATE_KEYS, DIMENSION_KEYS, FACTS, REFERENCES
 
 CLEANED_FACTS = [*FACTS, "fact_order_credit"]
@@ -36,7 +37,7 @@ def checked_rows(table: str, fact: DataFrame, unknown: DataFrame) -> DataFrame:
     ``unknown`` comes from :func:`unknown_references`. It is usually far smaller
     than the dimensions, so most facts are checked without being shuffled by key.
     """
-    checked = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    checked = count_copies(fact, "_rows")
     faults = [F.when(F.col(column).isNull() | ~D.valid_key(column, None), F.lit(f"bad_date_key:{column}"))
               for name, column in DATE_KEYS if name == table]
     for name, column, _ in CLEANED_REFERENCES:
