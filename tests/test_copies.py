@@ -5,6 +5,8 @@ from __future__ import annotations
 from helpers import data_dir
 from starfeed.operators.copies import count_copies
 from starfeed.plans import clean
+from starfeed.plans.integrity import DIMENSION_KEYS, FACTS, integrity_checks
+from starfeed.sources.schemas import WAREHOUSE_SCHEMAS
 from starfeed.sources.warehouse import Warehouse
 
 
@@ -26,3 +28,10 @@ def test_clean_load_deals_rows_before_it_looks_for_copies(spark):
     calls = Warehouse(spark, data_dir("sf0.01")).fact_call_center
     unknown = spark.createDataFrame([], "table_name string, column_name string, key bigint")
     assert not aggregated_before_shuffle(clean.checked_rows("fact_call_center", calls, unknown))
+
+
+def test_integrity_check_deals_rows_before_it_looks_for_copies(spark):
+    tables = Warehouse(spark, data_dir("sf0.01"))
+    parts = integrity_checks({name: tables[name] for name in WAREHOUSE_SCHEMAS})
+    of_facts = parts[len(DIMENSION_KEYS):len(DIMENSION_KEYS) + len(FACTS)]
+    assert [aggregated_before_shuffle(part) for part in of_facts] == [False] * len(FACTS)
