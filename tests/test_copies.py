@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from helpers import data_dir
+import pytest
+
 from starfeed.operators.copies import count_copies
 from starfeed.plans import clean
 from starfeed.plans.integrity import DIMENSION_KEYS, FACTS, integrity_checks
 from starfeed.sources.schemas import WAREHOUSE_SCHEMAS
-from starfeed.sources.warehouse import Warehouse
+
+
+@pytest.fixture
+def tables(spark):
+    """Every warehouse table with one row of nulls."""
+    return {name: spark.createDataFrame([(None,) * len(schema)], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
 
 
 def aggregated_before_shuffle(df) -> bool:
@@ -24,14 +30,12 @@ def test_copies_are_counted_over_many_tasks(spark):
     assert got.count() == len(set(rows))
 
 
-def test_clean_load_deals_rows_before_it_looks_for_copies(spark):
-    calls = Warehouse(spark, data_dir("sf0.01")).fact_call_center
+def test_clean_load_deals_rows_before_it_looks_for_copies(spark, tables):
     unknown = spark.createDataFrame([], "table_name string, column_name string, key bigint")
-    assert not aggregated_before_shuffle(clean.checked_rows("fact_call_center", calls, unknown))
+    assert not aggregated_before_shuffle(clean.checked_rows("fact_call_center", tables["fact_call_center"], unknown))
 
 
-def test_integrity_check_deals_rows_before_it_looks_for_copies(spark):
-    tables = Warehouse(spark, data_dir("sf0.01"))
-    parts = integrity_checks({name: tables[name] for name in WAREHOUSE_SCHEMAS})
+def test_integrity_check_deals_rows_before_it_looks_for_copies(tables):
+    parts = integrity_checks(tables)
     of_facts = parts[len(DIMENSION_KEYS):len(DIMENSION_KEYS) + len(FACTS)]
     assert [aggregated_before_shuffle(part) for part in of_facts] == [False] * len(FACTS)
